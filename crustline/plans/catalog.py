@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline import tables as tb
-from crustline.operators import enrich, questions, revenue
+from crustline.operators import calendar, curate, enrich, orders, prices, quality, questions, revenue, sketches, versions
+from crustline.operators import ingredients as ingredient_ops
 from crustline.plans import store
 from crustline.session import output_root
 
@@ -88,3 +89,240 @@ def category_ranking_by_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_category(spark: SparkSession, folder: str) -> DataFrame:
     return questions.top_category(_t(spark, folder, tb.SALES), _t(spark, folder, tb.CATEGORIES), RANKING_START, RANKING_END)
+
+
+
+# Standard parameters of the other reports.
+LATE_DELAY_SECONDS = 3 * 24 * 3600
+TOP_K = 3
+MIN_PAIR_ORDERS = 5
+MIN_SET_ORDERS = 20
+MIN_CONFIDENCE = 0.05
+SIMILARITY_THRESHOLD = 0.5
+SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 7
+AS_OF_INSTANT = "2024-06-30 23:59:59"
+TOP_PIZZAS_K = 10
+
+
+def _sales(spark, folder):
+    return _t(spark, folder, tb.SALES)
+
+
+def _cats(spark, folder):
+    return _t(spark, folder, tb.CATEGORIES)
+
+
+def _ings(spark, folder):
+    return _t(spark, folder, tb.INGREDIENTS)
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.daily_revenue(_sales(spark, folder))
+
+
+def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.revenue_by_weekday(_sales(spark, folder))
+
+
+def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.revenue_by_hour(_sales(spark, folder))
+
+
+def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.weekday_hour_heatmap(_sales(spark, folder))
+
+
+def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.monthly_revenue_growth(_sales(spark, folder))
+
+
+def moving_avg_daily_revenue_7d(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.moving_avg_daily_revenue_7d(_sales(spark, folder))
+
+
+def cumulative_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.cumulative_revenue_by_category(_sales(spark, folder), _cats(spark, folder))
+
+
+def busiest_day_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.busiest_day_per_category(_sales(spark, folder), _cats(spark, folder))
+
+
+def first_and_last_sale_per_pizza(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.first_and_last_sale_per_pizza(_sales(spark, folder))
+
+
+def longest_sales_gap_per_pizza(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.longest_sales_gap_per_pizza(_sales(spark, folder))
+
+
+def weekly_pizza_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.weekly_pizza_trend(_sales(spark, folder))
+
+
+def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.late_sales_report(_sales(spark, folder), LATE_DELAY_SECONDS)
+
+
+def revenue_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_share_by_category(_sales(spark, folder), _cats(spark, folder))
+
+
+def revenue_cube_category_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_cube_category_weekday(_sales(spark, folder), _cats(spark, folder))
+
+
+def top_pizzas_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.top_pizzas_per_category(_sales(spark, folder), _cats(spark, folder), TOP_K)
+
+
+def revenue_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_by_source_file(_sales(spark, folder))
+
+
+def unknown_pizza_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.unknown_pizza_sales(_sales(spark, folder), _cats(spark, folder))
+
+
+def unsold_pizzas(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.unsold_pizzas(_sales(spark, folder), _cats(spark, folder))
+
+
+def compare_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.compare_with_history(_sales(spark, folder), _t(spark, folder, tb.HISTORY))
+
+
+def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.order_summary(_sales(spark, folder))
+
+
+def average_order_value_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.average_order_value_by_day(_sales(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.basket_size_distribution(_sales(spark, folder))
+
+
+def pizza_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.pizza_pair_cooccurrence(_sales(spark, folder), MIN_PAIR_ORDERS)
+
+
+def frequent_pizza_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.frequent_pizza_sets(_sales(spark, folder), MIN_SET_ORDERS)
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.association_rules(_sales(spark, folder), MIN_SET_ORDERS, MIN_CONFIDENCE)
+
+
+def median_unit_price_by_pizza(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.median_unit_price_by_pizza(_sales(spark, folder))
+
+
+def price_change_months(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_change_months(_sales(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_outliers(_sales(spark, folder))
+
+
+def dedupe_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.dedupe_sales(_sales(spark, folder))
+
+
+def latest_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_sales_lines(_sales(spark, folder))
+
+
+def sales_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.sales_as_of(_sales(spark, folder), AS_OF_INSTANT)
+
+
+def history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.history_changes(_sales(spark, folder), _t(spark, folder, tb.HISTORY))
+
+
+def upsert_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the batch into the history and publish the result as a new version of ``sales_history``."""
+    merged = versions.merge_into_history(_t(spark, folder, tb.HISTORY), _sales(spark, folder))
+    return store.publish_and_read(merged, _dataset(spark, "sales_history"))
+
+
+def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every row; accepted rows go to ``clean_sales``, the rest to ``quarantined_sales``."""
+    labelled = store.publish_and_read(quality.quarantine_bad_sales(_sales(spark, folder)), _dataset(spark, "labelled_sales"))
+    accepted, quarantined = quality.split_accepted(labelled)
+    store.publish(accepted, _dataset(spark, "clean_sales"))
+    store.publish(quarantined, _dataset(spark, "quarantined_sales"))
+    return labelled
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile({name: _t(spark, folder, name) for name in tb.INPUT_TABLES})
+
+
+def dataset_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dataset_metrics({name: _t(spark, folder, name) for name in tb.INPUT_TABLES})
+
+
+def sample_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sample_sales(_sales(spark, folder))
+
+
+def normalize_pizza_names(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_pizza_names(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder))
+
+
+def duplicate_category_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_category_mappings(_cats(spark, folder))
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_columns(_t(spark, folder, tb.CSV_LINES))
+
+
+def csv_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the CSV lines that do not parse, published as ``csv_quarantine``."""
+    errors = quality.csv_parse_errors(_t(spark, folder, tb.CSV_LINES))
+    return store.publish_and_read(errors, _dataset(spark, "csv_quarantine"))
+
+
+def ingredient_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredient_ops.ingredient_popularity(_sales(spark, folder), _ings(spark, folder))
+
+
+def ingredient_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredient_ops.ingredient_revenue(_sales(spark, folder), _ings(spark, folder))
+
+
+def pizza_ingredient_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredient_ops.pizza_ingredient_similarity(_ings(spark, folder), SIMILARITY_THRESHOLD)
+
+
+def similar_pizza_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredient_ops.similar_pizza_groups(_ings(spark, folder), SIMILARITY_THRESHOLD)
+
+
+def approx_distinct_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_orders_by_day(_sales(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_sales(spark, folder))
+
+
+def approx_top_pizzas(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_pizzas(_sales(spark, folder), TOP_PIZZAS_K)
+
+
+def stratified_sample_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.stratified_sample_by_category(_sales(spark, folder), _cats(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table, published as ``curated_sales``."""
+    curated = curate.curated_sales(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder))
+    return store.publish_and_read(curated, _dataset(spark, "curated_sales"))
