@@ -12,12 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crustline import tables as tb
+from crustline.functions import sql_fragments as sqlf
 from crustline.operators import calendar, curate, enrich, orders, prices, quality, questions, revenue, sketches, versions
 from crustline.operators import ingredients as ingredient_ops
-from crustline.plans import store
-from crustline.session import output_root
+from crustline.plans import incremental, jobs, store
+from crustline.session import new_run_dir, output_root
+from crustline.sources.parquet import read_sales_history
+from crustline.sources.result import SourceResult, counted
 
 # Standard parameters of the questions.
 QUESTION_PIZZA = "marble_vale"
@@ -326,3 +330,83 @@ def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table, published as ``curated_sales``."""
     curated = curate.curated_sales(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder))
     return store.publish_and_read(curated, _dataset(spark, "curated_sales"))
+
+
+# --- jobs over the table folder ----------------------------------------------
+
+
+INCREMENTAL_CUTOFF = "2024-01-01 00:00:00"
+REFRESH_BATCH_FILES = 100
+
+
+def _loaded(spark: SparkSession, folder: str, name: str) -> SourceResult:
+    path = tb.table_path(folder, name)
+    try:
+        return counted(name, spark.read.parquet(path))
+    except Exception as exc:
+        return SourceResult.failed(name, str(exc).splitlines()[0])
+
+
+def question_params(sales: DataFrame) -> jobs.QuestionParams:
+    date, time = question_instant(sales)
+    return jobs.QuestionParams(QUESTION_PIZZA, QUESTION_DATE, date, time, RANKING_START, RANKING_END)
+
+
+def transform_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The transform job over staged sales, categories and ingredients; returns the dataset counts."""
+    sources = [_loaded(spark, folder, n) for n in (tb.SALES, tb.CATEGORIES, tb.INGREDIENTS)]
+    return jobs.transform_job(spark, *sources, output_root(spark))
+
+
+def analytics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics job; returns the saved category ranking."""
+    sales, cats, ings = (_loaded(spark, folder, n) for n in (tb.SALES, tb.CATEGORIES, tb.INGREDIENTS))
+    params = question_params(sales.df) if sales.loaded else None
+    return jobs.analytics_job(spark, sales, cats, ings, output_root(spark), params)
+
+
+def load_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    result = read_sales_history(spark, tb.table_path(folder, tb.HISTORY))
+    if not result.loaded:
+        return spark.createDataFrame([], tb.HISTORY_SCHEMA)
+    return result.df
+
+
+def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.write_partitioned_by_date(_sales(spark, folder), _dataset(spark, "sales_by_date"))
+
+
+def incremental_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run 1 stages files that started arriving before the cutoff, run 2 all the others."""
+    sales = _sales(spark, folder)
+    root = new_run_dir(spark, "staged_files")
+    first = sales.groupBy("source_file").agg(F.min("received_at").alias("first_received"))
+    early = first.where(F.col("first_received") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")).select("source_file")
+    incremental.ingest_new_files(spark, sales.join(early, "source_file", "left_semi"), root, run=1)
+    incremental.ingest_new_files(spark, sales, root, run=2)
+    schema = T.StructType(tb.SALES_SCHEMA.fields + [T.StructField("run", T.IntegerType())])
+    return incremental.read_staged(spark, root, schema).select(*tb.SALES_COLUMNS, "run")
+
+
+def incremental_daily_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the daily summary file batch by file batch until current; returns the summary."""
+    root = new_run_dir(spark, "daily_revenue_state")
+    return incremental.refresh_until_current(spark, _sales(spark, folder), root, REFRESH_BATCH_FILES)
+
+
+# Checking SQL (DuckDB) for the jobs over the table folder.
+TRANSFORM_JOB_SQL = f"""
+SELECT 'enriched_sales' AS dataset, count(*) AS rows FROM ({enrich.ENRICH_SALES_SQL})
+UNION ALL SELECT 'category_revenue', count(*) FROM ({revenue.REVENUE_BY_CATEGORY_SQL})
+UNION ALL SELECT 'pizza_revenue', count(*) FROM ({revenue.REVENUE_BY_PIZZA_SQL})
+"""
+
+LOAD_SALES_HISTORY_SQL = "SELECT * FROM sales_history"
+
+WRITE_SALES_PARTITIONED_SQL = f"SELECT *, {sqlf.sale_date('order_date')} AS sale_date FROM pizza_sales"
+
+INCREMENTAL_INGEST_NEW_FILES_SQL = """
+SELECT s.*, CAST(CASE WHEN f.first_received < TIMESTAMP '$cutoff' THEN 1 ELSE 2 END AS INTEGER) AS run
+FROM pizza_sales s JOIN (SELECT source_file, min(received_at) AS first_received FROM pizza_sales GROUP BY 1) f
+USING (source_file)
+"""
