@@ -30,8 +30,18 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if x is None:
+        return (1, "", "")
+    if isinstance(x, float):
+        return (0, "float", round(x, 4))
+    if isinstance(x, tuple):
+        return (0, "tuple", tuple(_sortable(y) for y in x))
+    return (0, type(x).__name__, x)
+
+
 def _key(row):
-    return tuple((x is None, repr(type(x).__name__) if x is not None else "", x if not isinstance(x, float) else round(x, 4)) for x in row)
+    return tuple(_sortable(x) for x in row)
 
 
 def _close(a, b) -> bool:
