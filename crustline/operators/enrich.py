@@ -63,15 +63,12 @@ def enrich_sales(
     if repartition:
         lines = lines.repartition(repartition)
     joined = with_ingredients(with_categories(lines, categories), ingredients)
+    # The join key first, then the sales columns as delivered (staged CSV copies
+    # have six, the delivery table also source_file and received_at).
+    sales_columns = [c for c in sales.columns if c not in ("pizza_name", "category", "ingredients")]
     return joined.select(
         "pizza_name",
-        "order_id",
-        "order_date",
-        "order_time",
-        "quantity",
-        "price",
-        "source_file",
-        "received_at",
+        *sales_columns,
         "category",
         "ingredients",
         line_revenue().alias("total_price"),
