@@ -55,9 +55,16 @@ def current_version(spark: SparkSession, dataset: str) -> str | None:
     return f"{dataset.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def publish(df: DataFrame, dataset: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed version of ``dataset`` and return its path."""
-    target = f"{dataset.rstrip('/')}/{new_version_name()}"
+def publish(
+    df: DataFrame, dataset: str, partition_by: list[str] | None = None, version_prefix: str | None = None
+) -> str:
+    """Write ``df`` as a new committed version of ``dataset`` and return its path.
+
+    ``version_prefix`` names the version after something other than the
+    clock (a stream's batch id), keeping names unique with a random suffix.
+    """
+    name = f"{version_prefix}{uuid.uuid4().hex[:8]}" if version_prefix else new_version_name()
+    target = f"{dataset.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
