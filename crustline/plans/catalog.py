@@ -18,6 +18,7 @@ from crustline import tables as tb
 from crustline.functions import sql_fragments as sqlf
 from crustline.operators import calendar, curate, enrich, orders, prices, quality, questions, revenue, sketches, versions
 from crustline.operators import ingredients as ingredient_ops
+from crustline.operators import models
 from crustline.plans import incremental, jobs, store
 from crustline.session import new_run_dir, output_root
 from crustline.sources.parquet import read_sales_history
@@ -410,3 +411,27 @@ SELECT s.*, CAST(CASE WHEN f.first_received < TIMESTAMP '$cutoff' THEN 1 ELSE 2
 FROM pizza_sales s JOIN (SELECT source_file, min(received_at) AS first_received FROM pizza_sales GROUP BY 1) f
 USING (source_file)
 """
+
+
+# --- learned reports ---------------------------------------------------------
+
+
+CLUSTERS = 6
+FORECAST_DAYS = 28
+ANOMALY_THRESHOLD = 6.0
+
+
+def category_from_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    return models.category_from_ingredients(_ings(spark, folder), _cats(spark, folder))
+
+
+def pizza_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.pizza_clusters(_sales(spark, folder), _ings(spark, folder), CLUSTERS)
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.daily_revenue_forecast(_sales(spark, folder), FORECAST_DAYS)
+
+
+def quantity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return models.quantity_anomalies(_sales(spark, folder), ANOMALY_THRESHOLD)
