@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from crustline.functions import sql_fragments as sqlf
 from crustline.functions.dates import sale_date, valid_time_text
 from crustline.functions.text import normal_form
-from crustline.tables import SALES_COLUMNS, SALES_CSV_COLUMNS
+from crustline.tables import INPUT_TABLES, SALES_COLUMNS, SALES_CSV_COLUMNS, SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -269,3 +269,25 @@ SELECT file_name, 'order', NULL FROM d, e
 WHERE len(list_filter(exp, lambda x: NOT list_contains(uniq, x))) = 0
   AND len(list_filter(uniq, lambda x: NOT list_contains(exp, x))) = 0 AND uniq <> exp
 """
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table in INPUT_TABLES:
+        for field in SCHEMAS[table].fields:
+            c = f'"{field.name}"'
+            blanks = (
+                f"count(*) FILTER (WHERE {_WS_ONLY.format(c=c)})"
+                if isinstance(field.dataType, T.StringType)
+                else "CAST(NULL AS BIGINT)"
+            )
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {blanks} AS blanks FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _profile_sql()
+
+DATASET_METRICS_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS rows FROM {t}" for t in INPUT_TABLES)

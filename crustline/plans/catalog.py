@@ -435,3 +435,11 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return models.quantity_anomalies(_sales(spark, folder), ANOMALY_THRESHOLD)
+
+
+# Checking SQL: the ingredients question at the first strict order time of the question date.
+INGREDIENTS_AT_INSTANT_SQL = questions.INGREDIENTS_AT_INSTANT_SQL.replace(
+    "$time",
+    f"coalesce((SELECT min(order_time) FROM pizza_sales WHERE order_date = '$date' "
+    f"AND {sqlf.valid_time('order_time')}), '12:00:00')",
+)

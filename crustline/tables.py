@@ -42,6 +42,30 @@ HISTORY_SCHEMA = T.StructType(
     SALES_CSV_SCHEMA.fields + [T.StructField("loaded_at", T.TimestampNTZType())]
 )
 
+INGREDIENTS_SCHEMA = T.StructType(
+    [T.StructField("pizza_name", T.StringType()), T.StructField("ingredients", T.ArrayType(T.StringType()))]
+)
+
+CATEGORIES_SCHEMA = T.StructType(
+    [T.StructField("pizza_name", T.StringType()), T.StructField("category", T.StringType())]
+)
+
+CSV_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+SCHEMAS = {
+    SALES: SALES_SCHEMA,
+    HISTORY: HISTORY_SCHEMA,
+    INGREDIENTS: INGREDIENTS_SCHEMA,
+    CATEGORIES: CATEGORIES_SCHEMA,
+    CSV_LINES: CSV_LINES_SCHEMA,
+}
+
 SALES_COLUMNS = tuple(f.name for f in SALES_SCHEMA.fields)
 HISTORY_COLUMNS = tuple(f.name for f in HISTORY_SCHEMA.fields)
 
