@@ -111,8 +111,13 @@ def pizza_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def _fp_growth(basket_df: DataFrame, min_orders: int, min_confidence: float = 0.0):
+    from pyspark import StorageLevel
     from pyspark.ml.fpm import FPGrowth
 
+    # Baskets come out of two shuffles and are read by the count and by every
+    # FP-growth pass; keep them (spilling to disk when large) instead of
+    # recomputing them.  Lost blocks are recomputed from the lineage.
+    basket_df = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
     total = basket_df.count()
     if total == 0:
         return None, 0
