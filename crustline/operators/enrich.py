@@ -53,12 +53,18 @@ def enrich_sales(
     categories: DataFrame,
     ingredients: DataFrame,
     repartition: int | None = None,
+    price_basis: str = "unit",
 ) -> DataFrame:
     """Positive-quantity sales lines with category, ingredients, total_price and day_of_week.
 
     ``repartition`` optionally spreads the lines round-robin before the joins
     (off by default: it costs a full shuffle and caps parallelism).
+    ``price_basis`` says what ``price`` holds: ``"unit"`` (total_price is
+    quantity times price, the standard) or ``"line"`` (price already is the
+    line total and is taken as it is).
     """
+    if price_basis not in ("unit", "line"):
+        raise ValueError("price_basis must be 'unit' or 'line'")
     lines = sales_lines(sales)
     if repartition:
         lines = lines.repartition(repartition)
@@ -71,7 +77,7 @@ def enrich_sales(
         *sales_columns,
         "category",
         "ingredients",
-        line_revenue().alias("total_price"),
+        (line_revenue() if price_basis == "unit" else F.col("price")).alias("total_price"),
         day_of_week("order_date").alias("day_of_week"),
     )
 

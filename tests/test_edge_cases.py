@@ -74,3 +74,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = revenue.revenue_by_pizza(enrich.enrich_sales(s.repartition(1), fx.categories(spark), fx.ingredients(spark)))
     many = revenue.revenue_by_pizza(enrich.enrich_sales(s.repartition(7), fx.categories(spark), fx.ingredients(spark)))
     assert sorted(one.collect(), key=str) == sorted(many.collect(), key=str)
+
+
+def test_line_price_basis_and_all_matches(spark):
+    rows = {r["order_id"]: r["total_price"] for r in enrich.enrich_sales(
+        fx.sales(spark), fx.categories(spark), fx.ingredients(spark), price_basis="line").collect()}
+    assert rows[2] == 10.0
+    both = questions.ingredients_at_instant(fx.sales(spark), fx.ingredients(spark), "2020-03-01", "12:00:00", all_matches=True)
+    assert sorted((r["order_id"], tuple(r["ingredients"])) for r in both.collect()) == [(2, ("p", "q")), (3, ())]
