@@ -39,15 +39,14 @@ def _dataset(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.enrich_sales(
-        _t(spark, folder, tb.SALES), _t(spark, folder, tb.CATEGORIES), _t(spark, folder, tb.INGREDIENTS)
-    )
+def enriched(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    sales = tb.read_table_spread(spark, folder, tb.SALES) if spread else _t(spark, folder, tb.SALES)
+    return enrich.enrich_sales(sales, _t(spark, folder, tb.CATEGORIES), _t(spark, folder, tb.INGREDIENTS))
 
 
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched sales lines, published as the ``enriched_sales`` dataset."""
-    return store.publish_and_read(enriched(spark, folder), _dataset(spark, "enriched_sales"))
+    return store.publish_and_read(enriched(spark, folder, spread=True), _dataset(spark, "enriched_sales"))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,13 +251,17 @@ def history_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_sales_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch into the history and publish the result as a new version of ``sales_history``."""
-    merged = versions.merge_into_history(_t(spark, folder, tb.HISTORY), _sales(spark, folder))
+    merged = versions.merge_into_history(
+        tb.read_table_spread(spark, folder, tb.HISTORY), tb.read_table_spread(spark, folder, tb.SALES)
+    )
     return store.publish_and_read(merged, _dataset(spark, "sales_history"))
 
 
 def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Label every row; accepted rows go to ``clean_sales``, the rest to ``quarantined_sales``."""
-    labelled = store.publish_and_read(quality.quarantine_bad_sales(_sales(spark, folder)), _dataset(spark, "labelled_sales"))
+    labelled = store.publish_and_read(
+        quality.quarantine_bad_sales(tb.read_table_spread(spark, folder, tb.SALES)), _dataset(spark, "labelled_sales")
+    )
     accepted, quarantined = quality.split_accepted(labelled)
     store.publish(accepted, _dataset(spark, "clean_sales"))
     store.publish(quarantined, _dataset(spark, "quarantined_sales"))
@@ -329,7 +332,7 @@ def stratified_sample_by_category(spark: SparkSession, folder: str) -> DataFrame
 
 def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table, published as ``curated_sales``."""
-    curated = curate.curated_sales(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder))
+    curated = curate.curated_sales(tb.read_table_spread(spark, folder, tb.SALES), _cats(spark, folder), _ings(spark, folder))
     return store.publish_and_read(curated, _dataset(spark, "curated_sales"))
 
 
@@ -341,9 +344,8 @@ REFRESH_BATCH_FILES = 100
 
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> SourceResult:
-    path = tb.table_path(folder, name)
     try:
-        return counted(name, spark.read.parquet(path))
+        return counted(name, tb.read_table_spread(spark, folder, name) if name == tb.SALES else tb.read_table(spark, folder, name))
     except Exception as exc:
         return SourceResult.failed(name, str(exc).splitlines()[0])
 
