@@ -298,3 +298,29 @@ SELECT order_id, pizza_name, order_date, order_time, source_file, received_at,
 FROM (SELECT *, {sqlf.order_instant('order_date', 'order_time')} AS t FROM pizza_sales)
 WHERE t IS NOT NULL AND received_at > t + to_seconds($delay)
 """
+
+
+def delivery_delay_by_file(sales: DataFrame) -> DataFrame:
+    """Per delivered file, the delays from order instant to receipt: median, 95th percentile and maximum.
+
+    Exact percentiles: ``percentile`` keeps one count per distinct delay, and
+    delays are whole seconds within a few weeks, so a file's buffer stays small.
+    """
+    rows = sales.withColumn("instant", order_instant("order_date", "order_time")).where(F.col("instant").isNotNull())
+    delay = F.expr("timestampdiff(SECOND, instant, received_at)")
+    return rows.withColumn("delay", delay).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile("delay", 0.5).alias("median_delay_seconds"),
+        F.percentile("delay", 0.95).alias("p95_delay_seconds"),
+        F.max("delay").cast("bigint").alias("max_delay_seconds"),
+    )
+
+
+# Checking SQL: delivery delays per file.
+DELIVERY_DELAY_BY_FILE_SQL = f"""
+SELECT source_file, count(*) AS rows, quantile_cont(delay, 0.5) AS median_delay_seconds,
+       quantile_cont(delay, 0.95) AS p95_delay_seconds, CAST(max(delay) AS BIGINT) AS max_delay_seconds
+FROM (SELECT source_file, date_diff('second', t, received_at) AS delay FROM (
+  SELECT *, {sqlf.order_instant('order_date', 'order_time')} AS t FROM pizza_sales) WHERE t IS NOT NULL)
+GROUP BY source_file
+"""

@@ -445,3 +445,15 @@ INGREDIENTS_AT_INSTANT_SQL = questions.INGREDIENTS_AT_INSTANT_SQL.replace(
     f"coalesce((SELECT min(order_time) FROM pizza_sales WHERE order_date = '$date' "
     f"AND {sqlf.valid_time('order_time')}), '12:00:00')",
 )
+
+
+def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.category_month_revenue(_sales(spark, folder), _cats(spark, folder))
+
+
+def delivery_delay_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.delivery_delay_by_file(_sales(spark, folder))
+
+
+def correction_rate_by_pizza(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.correction_rate_by_pizza(_sales(spark, folder))

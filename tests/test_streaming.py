@@ -82,3 +82,28 @@ def test_quarantine_sinks_together_equal_the_batch_labels(spark):
         spark.read.parquet(f"{root}/q")
     )
     assert _same(both, quarantine_bad_sales(spark.createDataFrame(rows, SALES_SCHEMA)))
+
+
+def test_counts_after_a_stop_mid_stream_equal_one_clean_run(spark):
+    import time
+
+    waves = [_rows(i, fx.SALES_ROWS) for i in range(1, 5)]
+    root = _landing(spark, waves)
+    glob = f"{root}/landing/wave=*"
+    running = st.daily_pizza_counts(
+        st.sales_stream(spark, glob, 1), f"{root}/t", f"{root}/ckpt", trigger={"processingTime": "1 second"}
+    )
+    deadline = time.time() + 120
+    while (running.lastProgress is None or running.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.2)
+    running.stop()
+    st.run_available(st.daily_pizza_counts(st.sales_stream(spark, glob, 1), f"{root}/t", f"{root}/ckpt"))
+    got = st.read_published(spark, f"{root}/t", None)
+    rows = [r for w in waves for r in w]
+    df = spark.createDataFrame(rows, SALES_SCHEMA)
+    expected = (
+        df.where(F.col("pizza_name").isNotNull())
+        .groupBy(F.to_date("order_date").alias("sale_date"), "pizza_name")
+        .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
+    )
+    assert _same(got, expected)
