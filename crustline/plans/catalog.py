@@ -345,7 +345,8 @@ REFRESH_BATCH_FILES = 100
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> SourceResult:
     try:
-        return counted(name, tb.read_table_spread(spark, folder, name) if name == tb.SALES else tb.read_table(spark, folder, name))
+        df = tb.read_table_spread(spark, folder, name) if name == tb.SALES else tb.read_table(spark, folder, name)
+        return counted(name, df, count=False)
     except Exception as exc:
         return SourceResult.failed(name, str(exc).splitlines()[0])
 

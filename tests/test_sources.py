@@ -30,7 +30,7 @@ def test_csv_fields_bind_by_position_and_type_strictly(spark):
            "5,2024-01-02\n")
     _write(folder, "d2/b.csv", "ORDER_ID,order_date,order_time,pizza_name,price,quantity\n"
            "+6,2024-01-03,11:00:00,y,4,1e3\n")
-    result = read_sales_csv(spark, folder)
+    result = read_sales_csv(spark, folder, count=True)
     assert result.loaded and result.rows == 6
     rows = {r["order_id"]: r for r in result.df.collect()}
     assert (rows[1]["quantity"], rows[1]["price"]) == (2, 15.5)
@@ -47,7 +47,7 @@ def test_csv_missing_path_and_header_only(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     _write(folder, "h.csv", "order_id,order_date,order_time,pizza_name,quantity,price\n")
     result = read_sales_csv(spark, folder)
-    assert result.loaded and result.rows == 0 and result.warnings
+    assert result.loaded and result.rows is None and result.warnings
 
 
 def test_json_array_round_trip(spark):
