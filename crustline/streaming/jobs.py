@@ -143,6 +143,10 @@ def hourly_revenue(
 
     Windows are emitted once the watermark (the latest order instant seen
     minus ``delay``) passes their end, so each hour is written once, final.
+    As Spark does for every stateful operator, a line is discarded when its
+    order instant is older than the watermark in force at the start of the
+    previous micro-batch; lines between that and the current watermark can
+    still be counted.
     """
     rows = (
         stream.where(F.col("quantity") > 0)

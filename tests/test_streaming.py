@@ -21,10 +21,20 @@ def _rows(file_no, base):
     return [(r[0], r[1], r[2], r[3], r[4], r[5], f"f{file_no}.csv", t) for r in base]
 
 
+def _stamp(folder, wave_no):
+    """Give a wave's files a modification time after every earlier wave's."""
+    import os
+
+    for name in os.listdir(folder):
+        stamp = 1_600_000_000 + 10 * wave_no
+        os.utime(os.path.join(folder, name), (stamp, stamp))
+
+
 def _landing(spark, waves):
     root = tempfile.mkdtemp(prefix="stream-")
     for i, rows in enumerate(waves):
         _file(spark, f"{root}/landing", rows, f"wave={i:02d}")
+        _stamp(f"{root}/landing/wave={i:02d}", i)
     return root
 
 
@@ -39,6 +49,7 @@ def test_ingest_restart_keeps_every_row_once(spark):
     st.run_available(st.ingest_sales(st.sales_stream(spark, glob, 1), f"{root}/staged", f"{root}/ckpt"))
     st.run_available(st.ingest_sales(st.sales_stream(spark, glob, 1), f"{root}/staged", f"{root}/ckpt"))
     _file(spark, f"{root}/landing", second, "wave=01")
+    _stamp(f"{root}/landing/wave=01", 1)
     st.run_available(st.ingest_sales(st.sales_stream(spark, glob, 1), f"{root}/staged", f"{root}/ckpt"))
     assert _same(spark.read.parquet(f"{root}/staged"), spark.createDataFrame(first + second, SALES_SCHEMA))
 
@@ -67,6 +78,7 @@ def test_running_aggregates_survive_a_restart(spark):
     cats = fx.categories(spark)
     st.run_available(st.revenue_by_category(st.sales_stream(spark, glob, 1), cats, f"{root}/t", f"{root}/ckpt"))
     _file(spark, f"{root}/landing", _rows(2, fx.SALES_ROWS), "wave=01")
+    _stamp(f"{root}/landing/wave=01", 1)
     st.run_available(st.revenue_by_category(st.sales_stream(spark, glob, 1), cats, f"{root}/t", f"{root}/ckpt"))
     got = {r["category"]: (r["lines"], r["revenue"]) for r in st.read_published(spark, f"{root}/t", None).collect()}
     assert got == {"x": (4, 100.0), "y": (4, 27.0), "w": (2, None), None: (4, 18.5)}
@@ -107,3 +119,19 @@ def test_counts_after_a_stop_mid_stream_equal_one_clean_run(spark):
         .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
     )
     assert _same(got, expected)
+
+
+def test_hourly_revenue_discards_lines_behind_the_watermark(spark):
+    t = datetime.datetime(2020, 3, 10, 1, 0, 0)
+    first = [
+        (1, "2020-03-01", "10:15:00", "a", 1, 5.0, "f1.csv", t),
+        (2, "2020-03-06", "12:00:00", "a", 1, 7.0, "f1.csv", t),
+    ]
+    on_time = [(4, "2020-03-06", "13:00:00", "a", 1, 9.0, "f2.csv", t + datetime.timedelta(days=1))]
+    # Ordered on 2020-03-01 11:30 and delivered two batches after the watermark reached 2020-03-04 12:00.
+    late = [(3, "2020-03-01", "11:30:00", "a", 2, 5.0, "f3.csv", t + datetime.timedelta(days=2))]
+    root = _landing(spark, [first, on_time, late])
+    query = st.hourly_revenue(st.sales_stream(spark, f"{root}/landing/wave=*", 1), f"{root}/h", f"{root}/ckpt", delay="2 days")
+    st.run_available(query)
+    rows = [(r["hour_start"], r["lines"], r["revenue"]) for r in spark.read.parquet(f"{root}/h").collect()]
+    assert rows == [(datetime.datetime(2020, 3, 1, 10, 0), 1, 5.0)]
