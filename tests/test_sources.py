@@ -97,3 +97,19 @@ def test_history_missing_path_is_absent_and_status_is_not_ready(spark):
     assert not missing.loaded
     report = {r["source"]: r for r in source_status(spark, [missing], required=("sales_csv",)).collect()}
     assert report["sales_history"]["loaded"] is False and report["sales_history"]["ready"] is False
+
+
+def test_jdbc_parallel_read_by_numeric_ranges(spark):
+    settings = _derby()
+    df = spark.range(0, 1000).selectExpr("id", "CAST(id % 7 AS STRING) AS name")
+    jdbc.replace_table(df, "ranged", settings, "name VARCHAR(10)")
+    result = jdbc.read_table(spark, "ranged", settings, partition_column="id", lower_bound=0, upper_bound=1000,
+                             num_partitions=4, count=True)
+    assert result.df.rdd.getNumPartitions() == 4 and result.rows == 1000
+
+
+def test_command_line_lists_reports():
+    from crustline.__main__ import reports
+
+    names = reports()
+    assert "daily_revenue" in names and "category_ranking" in names and "_t" not in names
