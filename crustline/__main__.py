@@ -1,8 +1,11 @@
 """Run one report over a folder of input tables from the command line.
 
-    spark-submit -m crustline daily_revenue /data/pizza --out /data/reports/daily_revenue
+    python -m crustline daily_revenue /data/pizza --out /data/reports/daily_revenue
     python -m crustline category_ranking /data/pizza --show 20
 
+The session takes its master and settings from the environment
+(``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).
+
 Without ``--out`` the first rows are printed; with it the result is published
 as a new version of that dataset.  A job that cannot run exits with status 1.
 """
