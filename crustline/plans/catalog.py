@@ -458,3 +458,45 @@ def delivery_delay_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def correction_rate_by_pizza(spark: SparkSession, folder: str) -> DataFrame:
     return versions.correction_rate_by_pizza(_sales(spark, folder))
+
+
+# --- building blocks of the jobs, as reports of their own ---------------------
+
+REPARTITION_WIDTH = 4
+
+
+def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows with a positive quantity (repeated rows kept)."""
+    from crustline.functions.sales import sales_lines
+
+    return sales_lines(_sales(spark, folder))
+
+
+def sales_in_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows whose strict order date lies in the standard period."""
+    return questions.sales_in_period(_sales(spark, folder), RANKING_START, RANKING_END)
+
+
+def join_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales row with each category row of its exact name (NULL without one)."""
+    return enrich.with_categories(_sales(spark, folder), _cats(spark, folder))
+
+
+def join_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales row with each ingredients row of its exact name (NULL without one)."""
+    return enrich.with_ingredients(_sales(spark, folder), _ings(spark, folder))
+
+
+def repartition_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched lines computed after a round-robin spread into a fixed number of partitions."""
+    return enrich.enrich_sales(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder), repartition=REPARTITION_WIDTH)
+
+
+_SALES_COLS = "s.order_id, s.order_date, s.order_time, s.quantity, s.price, s.source_file, s.received_at"
+
+VALID_SALES_SQL = "SELECT * FROM pizza_sales WHERE quantity > 0"
+SALES_IN_PERIOD_SQL = f"SELECT * FROM pizza_sales WHERE {sqlf.sale_date('order_date')} BETWEEN DATE '$start' AND DATE '$end'"
+JOIN_CATEGORIES_SQL = f"""SELECT s.pizza_name, {_SALES_COLS}, c.category
+FROM pizza_sales s LEFT JOIN pizza_categories c ON s.pizza_name = c.pizza_name"""
+JOIN_INGREDIENTS_SQL = f"""SELECT s.pizza_name, {_SALES_COLS}, i.ingredients
+FROM pizza_sales s LEFT JOIN pizza_ingredients i ON s.pizza_name = i.pizza_name"""
