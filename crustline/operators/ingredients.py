@@ -167,3 +167,14 @@ SELECT pizza_a, pizza_b, CAST(shared AS INTEGER) AS shared, shared / (sa.n + sb.
 FROM p JOIN s sa ON sa.pizza_name = p.pizza_a JOIN s sb ON sb.pizza_name = p.pizza_b
 WHERE shared / (sa.n + sb.n - shared) >= $threshold
 """
+
+# Checking SQL: groups as the transitive closure of the similarity links.
+SIMILAR_PIZZA_GROUPS_SQL = f"""
+WITH RECURSIVE
+sets AS (SELECT DISTINCT pizza_name FROM (SELECT pizza_name, unnest(items) AS t FROM {_NORMAL_ENTRIES}) WHERE pizza_name IS NOT NULL),
+links AS (SELECT pizza_a AS src, pizza_b AS dst FROM ({PIZZA_INGREDIENT_SIMILARITY_SQL})
+          UNION SELECT pizza_b, pizza_a FROM ({PIZZA_INGREDIENT_SIMILARITY_SQL})),
+reach(src, dst) AS (SELECT pizza_name, pizza_name FROM sets
+                    UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS pizza_name, min(dst) AS group_id, CAST(count(*) AS INTEGER) AS group_size FROM reach GROUP BY src
+"""

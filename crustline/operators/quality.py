@@ -291,3 +291,24 @@ def _profile_sql() -> str:
 NULL_PROFILE_SQL = _profile_sql()
 
 DATASET_METRICS_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS rows FROM {t}" for t in INPUT_TABLES)
+
+# Data lines of the delivered CSV text with their fields split at commas
+# outside double quotes (a leading comma makes every field "comma + field").
+CSV_FIELDS_SQL = r"""
+SELECT file_name, line_no,
+       list_transform(regexp_extract_all(',' || text, ',("[^"]*"|[^,]*)', 1),
+                      lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS f
+FROM (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM sales_csv_lines WHERE line_no > 1)
+WHERE text <> ''
+"""
+
+CSV_PARSE_ERRORS_SQL = f"""
+SELECT * FROM (SELECT file_name, line_no, CASE
+  WHEN len(f) <> 6 THEN 'field_count'
+  WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') THEN 'bad_order_id'
+  WHEN {sqlf.sale_date('f[2]')} IS NULL THEN 'bad_date'
+  WHEN NOT {sqlf.valid_time('f[3]')} THEN 'bad_time'
+  WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+') THEN 'bad_quantity'
+  WHEN NOT regexp_full_match(f[6], '[+-]?[0-9]+(\\.[0-9]+)?') THEN 'bad_price' END AS problem
+FROM ({CSV_FIELDS_SQL})) WHERE problem IS NOT NULL
+"""
