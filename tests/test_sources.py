@@ -20,6 +20,7 @@ def _write(folder, name, text):
 
 
 def test_csv_fields_bind_by_position_and_type_strictly(spark):
+    # Made-up delivered files for the test, with a byte-order mark, a quoted comma and bad numbers.
     folder = tempfile.mkdtemp(prefix="csv-")
     _write(folder, "d1/a.csv", "﻿order_id,order_date,order_time,pizza_name,quantity,price\r\n"
            "1,2024-01-02,10:00:00,marble_vale,2,15.50\r\n"
@@ -51,6 +52,7 @@ def test_csv_missing_path_and_header_only(spark):
 
 
 def test_json_array_round_trip(spark):
+    # A made-up ingredients file for the test.
     folder = tempfile.mkdtemp(prefix="json-")
     path = _write(folder, "ing.json", '[\n{"pizza_name": "a", "ingredients": ["x", null, "x"]},\n'
                   '{"pizza_name": "b", "ingredients": []},\n{"pizza_name": null},\n{"pizza_name": "a", "ingredients": ["y"]}\n]')
@@ -62,6 +64,7 @@ def test_json_array_round_trip(spark):
 
 
 def test_json_empty_and_truncated(spark):
+    # Made-up files for the test: an empty array and a deliberately cut-off one.
     folder = tempfile.mkdtemp(prefix="json-")
     empty = read_ingredients_json(spark, _write(folder, "e.json", "[]"))
     assert empty.loaded and empty.rows == 0 and empty.warnings
