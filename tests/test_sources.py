@@ -22,7 +22,7 @@ def _write(folder, name, text):
 def test_csv_fields_bind_by_position_and_type_strictly(spark):
     # Made-up delivered files for the test, with a byte-order mark, a quoted comma and bad numbers.
     folder = tempfile.mkdtemp(prefix="csv-")
-    _write(folder, "d1/a.csv", "﻿order_id,order_date,order_time,pizza_name,quantity,price\r\n"
+    _write(folder, "d1/a.csv", "\ufefforder_id,order_date,order_time,pizza_name,quantity,price\r\n"
            "1,2024-01-02,10:00:00,marble_vale,2,15.50\r\n"
            "2,2024-01-02,10:00:01,\"name, with comma\", 3,n/a\n"
            "\n"
