@@ -11,8 +11,8 @@ the same final result:
 * running aggregates keep their groups in the state store and publish the
   complete result of each micro-batch as a version named by the batch id, so
   a replayed batch finds its version already committed and writes nothing;
-* the latest-line table merges each micro-batch into the current version of
-  the target and commits the merged table as the next version.
+* the latest-line table rewrites only the order_id ranges a micro-batch
+  touches and commits a manifest of the current ranges.
 
 ``run_available`` processes everything available and returns; the same
 queries run continuously with a processing-time trigger.
@@ -20,6 +20,8 @@ queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -166,29 +168,65 @@ def hourly_revenue(
     return _file_sink(out, target, checkpoint, trigger)
 
 
-def latest_lines_upsert(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+UPSERT_BUCKET_WIDTH = 1 << 16
+
+_MANIFEST_SCHEMA = "bucket long, path string"
+
+
+def _manifests(target: str) -> str:
+    return f"{target}/_manifest"
+
+
+def latest_lines_upsert(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    bucket_width: int = UPSERT_BUCKET_WIDTH,
+) -> StreamingQuery:
     """Keep ``target`` equal to the latest version of every order line seen so far.
 
-    Each micro-batch is merged with the current version and the result is
-    committed as the version of that batch; a replayed batch finds its
-    version committed and changes nothing.  The merge rule is the batch rule
-    (latest ``received_at``, then quantity, price, source_file), so the final
-    table does not depend on batch boundaries.
+    The target is split into ranges of ``order_id`` (``bucket_width`` ids
+    each).  Order numbers grow with time and corrections and late lines
+    concern recent orders, so a micro-batch touches only a few ranges: each
+    touched range is merged with the batch (the batch rule: latest
+    ``received_at``, then quantity, price, source_file) and rewritten, and all
+    other ranges are kept as they are.  A manifest lists the current folder of
+    every range; publishing the manifest version named by the batch id is the
+    commit, so an interrupted batch leaves only unreferenced folders and a
+    replayed batch finds its manifest committed and changes nothing.  The
+    final table does not depend on batch boundaries.
     """
+    bucket = F.floor(F.col("order_id") / F.lit(bucket_width)).cast("long")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prefix = f"v={batch_id:015d}-"
-        versions = store.committed_versions(spark, target)
+        versions = store.committed_versions(spark, _manifests(target))
         if any(v.startswith(prefix) for v in versions):
             return
-        current = (
-            spark.read.parquet(f"{target}/{versions[-1]}")
+        rows = (
+            batch.select(*SALES_COLUMNS)
+            .where(F.col("order_id").isNotNull() & F.col("pizza_name").isNotNull())
+            .withColumn("bucket", bucket)
+        )
+        # The distinct ranges of one batch: a handful for recent orders.
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        manifest = (
+            spark.read.parquet(f"{_manifests(target)}/{versions[-1]}")
             if versions
-            else spark.createDataFrame([], SALES_SCHEMA)
+            else spark.createDataFrame([], _MANIFEST_SCHEMA)
         )
-        merged = latest_sales_lines(current.unionByName(batch.select(*SALES_COLUMNS)))
-        store.publish(merged, target, version_prefix=prefix)
+        in_touched = F.col("bucket").isin(touched)
+        paths = [r["path"] for r in manifest.where(in_touched).collect()]
+        current = spark.read.parquet(*paths) if paths else spark.createDataFrame([], SALES_SCHEMA)
+        merged = latest_sales_lines(current.select(*SALES_COLUMNS).unionByName(rows.drop("bucket")))
+        data = f"{target}/_data/{prefix}{uuid.uuid4().hex[:8]}"
+        merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(data)
+        entries = spark.createDataFrame([(b, f"{data}/bucket={b}") for b in touched], _MANIFEST_SCHEMA)
+        store.publish(manifest.where(~in_touched).unionByName(entries), _manifests(target), version_prefix=prefix)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -198,6 +236,15 @@ def latest_lines_upsert(stream: DataFrame, target: str, checkpoint: str, trigger
     )
 
 
+def read_upserted(spark: SparkSession, target: str) -> DataFrame:
+    """The current table kept by ``latest_lines_upsert`` (empty before its first batch)."""
+    versions = store.committed_versions(spark, _manifests(target))
+    if not versions:
+        return spark.createDataFrame([], SALES_SCHEMA)
+    paths = [r["path"] for r in spark.read.parquet(f"{_manifests(target)}/{versions[-1]}").collect()]
+    return spark.read.parquet(*paths).select(*SALES_COLUMNS) if paths else spark.createDataFrame([], SALES_SCHEMA)
+
+
 def read_published(spark: SparkSession, target: str, schema) -> DataFrame:
     """The latest committed version written by an aggregate or upsert stream."""
     return store.read_current(spark, target, schema)

@@ -66,9 +66,9 @@ def test_upsert_follows_corrections_across_batches(spark):
     base = _rows(1, fx.SALES_ROWS)
     fixed = [(1, "2020-02-29", "12:00:00", "a", 0, 0.0, "f9.csv", datetime.datetime(2020, 3, 9))]
     root = _landing(spark, [base, fixed])
-    query = st.latest_lines_upsert(st.sales_stream(spark, f"{root}/landing/wave=*", 1), f"{root}/t", f"{root}/ckpt")
+    query = st.latest_lines_upsert(st.sales_stream(spark, f"{root}/landing/wave=*", 1), f"{root}/t", f"{root}/ckpt", bucket_width=4)
     st.run_available(query)
-    got = st.read_published(spark, f"{root}/t", SALES_SCHEMA)
+    got = st.read_upserted(spark, f"{root}/t")
     assert _same(got, latest_sales_lines(spark.createDataFrame(base + fixed, SALES_SCHEMA)))
 
 
