@@ -48,8 +48,8 @@ def test_incremental_ingest_stages_each_file_once(spark):
     rows = fx.SALES_ROWS[:4] + [(r[0], r[1], r[2], r[3], r[4], r[5], "f2.csv", r[7]) for r in fx.SALES_ROWS[4:]]
     sales = fx.sales(spark, rows)
     assert incremental.ingest_new_files(spark, sales.where("source_file = 'f1.csv'"), f"{root}/staged", 1) == 1
-    # A run stopped before its commit leaves a folder without _SUCCESS, which is ignored.
-    os.makedirs(f"{root}/staged/v=000000000000001-stopped")
+    # A run stopped before its commit leaves a folder without the commit marker, which is ignored.
+    os.makedirs(f"{root}/staged/v=000000000000001-stopped/files")
     assert incremental.ingest_new_files(spark, sales, f"{root}/staged", 2) == 1
     assert incremental.ingest_new_files(spark, sales, f"{root}/staged", 3) == 0
     staged = incremental.read_staged(spark, f"{root}/staged", None)
