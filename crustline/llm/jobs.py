@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crustline.llm import language, packing, simhash
+from crustline.llm import decontamination, language, lines, packing, simhash
 from crustline.tables import read_table
 
 # Training documents per language: bounds what a model is fitted on, not what it is applied to.
@@ -30,11 +30,15 @@ def tokenizer_file(name: str) -> str:
     return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text()
 
 
+def language_model(documents: DataFrame) -> tuple[list[str], dict]:
+    """Languages and network learned from a sample of the documents that are not held out."""
+    return language.train(language.sample_by_language(documents.where(~held_out()), LANGUAGE_SAMPLE))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from documents that are not held out."""
     documents = read_table(spark, folder, "documents")
-    examples = language.sample_by_language(documents.where(~held_out()), LANGUAGE_SAMPLE)
-    found = language.identify_languages(documents, *language.train(examples))
+    found = language.identify_languages(documents, *language_model(documents))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -46,3 +50,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier line of any document."""
+    return lines.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that equals a benchmark item but for a few edits."""
+    return decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -192,6 +192,30 @@ def train(examples: list[tuple[str, str]], hidden: int = 16, steps: int = 500, b
     return languages, w
 
 
+def _labeller(languages: list[str], weights: dict):
+    """A function from a block of texts to its languages and scores."""
+    key = hashlib.sha256(pickle.dumps((languages, weights))).hexdigest()
+
+    def evidence(words: list[bytes]) -> Iterator[np.ndarray]:
+        for at in range(0, len(words), 50_000):
+            yield from word_evidence(weights, words[at : at + 50_000])
+
+    def label(texts: list[bytes]) -> tuple[list[str], list[float]]:
+        memo = worker_memo(key, evidence)
+        words = [t.decode(errors="replace").lower().encode().split() for t in texts]
+        memo.learn(words)
+        names, scores = [], []
+        for own in words:
+            total = np.sum(list(map(memo.__getitem__, own)), axis=0, dtype=float) if own else np.zeros(1)
+            letters = total[-1]
+            best = int(np.argmax(total[:-1])) if letters and languages else -1
+            names.append(languages[best] if best >= 0 else UNDETERMINED)
+            scores.append(min(1.0, float(total[best]) / float(letters)) if best >= 0 else 0.0)
+        return names, scores
+
+    return label
+
+
 def identify_languages(documents: DataFrame, languages: list[str], weights: dict) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the mean probability of that language.
 
@@ -200,24 +224,23 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: dict
     first language in alphabetical order.  Repeated rows stay repeated; other
     columns are ignored.
     """
-    key = hashlib.sha256(pickle.dumps((languages, weights))).hexdigest()
-
-    def evidence(words: list[bytes]) -> Iterator[np.ndarray]:
-        for at in range(0, len(words), 50_000):
-            yield from word_evidence(weights, words[at : at + 50_000])
+    label = _labeller(languages, weights)
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = worker_memo(key, evidence)
-        for ids, texts in text_blocks(batches):
-            words = [t.decode(errors="replace").lower().encode().split() for t in texts]
-            memo.learn(words)
-            names, scores = [], []
-            for own in words:
-                total = np.sum(list(map(memo.__getitem__, own)), axis=0, dtype=float) if own else np.zeros(1)
-                letters = total[-1]
-                best = int(np.argmax(total[:-1])) if letters and languages else -1
-                names.append(languages[best] if best >= 0 else UNDETERMINED)
-                scores.append(min(1.0, float(total[best]) / float(letters)) if best >= 0 else 0.0)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+        for rows, texts in text_blocks(batches):
+            names, scores = label(texts)
+            columns = [rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
+
+
+def with_known_language(documents: DataFrame, languages: list[str], weights: dict) -> DataFrame:
+    """The rows of ``documents``, all columns, whose language can be told; ``und`` texts go."""
+    label = _labeller(languages, weights)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_blocks(batches):
+            yield rows.filter(pa.array([name != UNDETERMINED for name in label(texts)[0]]))
+
+    return documents.mapInArrow(keep, documents.schema)

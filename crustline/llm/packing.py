@@ -71,12 +71,12 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = worker_memo(key, word_encoder(tokenizer_json))
-        for ids, texts in text_blocks(batches):
+        for rows_in, texts in text_blocks(batches):
             # bytes.split() cuts at ASCII white space only, where the tokenizer cuts too.
             words = [t.split() for t in texts]
             memo.learn(words)
             rows = []
-            for doc_id, own in zip(ids.to_pylist(), words):
+            for doc_id, own in zip(rows_in.column("doc_id").to_pylist(), words):
                 data = b"".join(map(memo.__getitem__, own)) + end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at : at + 4 * capacity]

@@ -57,9 +57,9 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (a signed long) of every row."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches):
             values = pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, values], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), values], ["doc_id", "fingerprint"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
 

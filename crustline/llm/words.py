@@ -11,20 +11,20 @@ BLOCK_BYTES = 4 << 20
 MEMO_WORDS = 1_000_000
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Blocks of (ids, UTF-8 texts) from batches whose columns are an id and a text.
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Blocks of rows with their UTF-8 texts, from batches with a column ``text``.
 
     A block ends once it holds ``block_bytes``; a longer text is a block of
     its own.  A null text counts as empty.
     """
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).cast(pa.binary()).fill_null(b"")
+        texts = batch.column("text").cast(pa.binary()).fill_null(b"")
         ends = np.cumsum([len(x) for x in texts.to_pylist()]) if len(texts) else np.zeros(0, int)
         start = 0
-        while start < len(ids):
+        while start < len(texts):
             done = ends[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(ends, done + block_bytes, side="right")))
-            yield ids.slice(start, end - start), texts.slice(start, end - start).to_pylist()
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
             start = end
 
 
