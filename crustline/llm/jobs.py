@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crustline.llm import decontamination, language, lines, packing, simhash
+from crustline.llm import decontamination, language, lines, packing, passages, quality, simhash, tokens, topk
+from crustline.llm.scratch import Scratch
 from crustline.tables import read_table
 
 # Training documents per language: bounds what a model is fitted on, not what it is applied to.
@@ -60,3 +61,31 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that equals a benchmark item but for a few edits."""
     return decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the passages of earlier ones."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of every document."""
+    model = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
+    return tokens.count_tokens(read_table(spark, folder, "documents"), tokens.zipf_vocabulary(str(model)))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from labelled documents that are not held out."""
+    with Scratch(spark, "quality") as scratch:
+        statistics = scratch.store(quality.document_statistics(read_table(spark, folder, "documents")))
+        labels = read_table(spark, folder, "labels").where(F.col("quality").isin(0, 1))
+        labels = labels.select(F.col("doc_id").cast("long"), F.col("quality").alias("label")).where(~held_out())
+        model = quality.fit(quality.class_moments(statistics.join(labels, "doc_id")))
+        scored = quality.score_documents(statistics, model)
+        return scratch.result(scored.select("doc_id", held_out().alias("held_out"), "score", "predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best other vectors for every hundredth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return topk.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"))
