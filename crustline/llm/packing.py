@@ -14,6 +14,8 @@ number among the pieces of its length.
 from __future__ import annotations
 
 import hashlib
+import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -29,37 +31,49 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 # Pieces of one length are numbered in so many independent groups.
 NUMBERING_GROUPS = 64
-# Stands between words that are encoded in one call; texts never reach the tokenizer with it.
-SEPARATOR = "<|endoftext|>"
 
 
 def word_encoder(tokenizer_json: str):
     """A function from words to their token ids, packed as little-endian unsigned 32-bit numbers.
 
     For tokenizers that drop white space and never join words across it, so
-    that a text's ids are the ids of its words in order.
+    that a text's ids are the ids of its words in order.  Where the tokenizer
+    marks the ends of words and parts letters from punctuation, many words of
+    letters are encoded in one call and cut at those marks.
     """
     from tokenizers import Tokenizer
 
-    joined, plain = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
-    plain.encode_special_tokens = True
-    separator = joined.token_to_id(SEPARATOR)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def one(word: bytes) -> bytes:
-        return np.array(plain.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def apart(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(words: list[bytes]) -> Iterator[bytes]:
+    whole, letters, mark = apart(["ab.", "ab", "."])
+    marked = bool(ends.any()) and whole.tolist() == [*letters, *mark]
+
+    def together(words: list[str]) -> Iterator[bytes]:
         for start in range(0, len(words), 512):
             part = words[start : start + 512]
-            if any(b"<|" in w for w in part):
-                yield from map(one, part)
-                continue
-            text = f" {SEPARATOR} ".join(w.decode() for w in part)
-            ids = np.array(joined.encode(text, add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == separator)
-            starts, ends = [0, *(cuts + 1)], [*cuts, len(ids)]
-            data = ids.tobytes()
-            yield from (data[4 * s : 4 * e] for s, e in zip(starts, ends))
+            ids = apart([" ".join(part)])[0]
+            cuts = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
+            if len(cuts) == len(part):
+                data = ids.tobytes()
+                yield from (data[a:b] for a, b in zip([0, *cuts], cuts))
+            else:
+                yield from (x.tobytes() for x in apart(part))
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        texts = [w.decode() for w in words]
+        stems = [t.rstrip(string.punctuation) if marked else "" for t in texts]
+        plain = list({s for s in stems if s.isalpha()})
+        known = dict(zip(plain, together(plain)))
+        rest = list({t[len(s) :] if s in known else t for s, t in zip(stems, texts)})
+        others = dict(zip(rest, (x.tobytes() for x in apart(rest))))
+        return (known[s] + others[t[len(s) :]] if s in known else others[t] for s, t in zip(stems, texts))
 
     return encode
 
@@ -70,10 +84,13 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = worker_memo(key, word_encoder(tokenizer_json))
+        encode = word_encoder(tokenizer_json)
+        memo = worker_memo(key, encode)
+        ignores_case = list(encode([b"Ab"])) == list(encode([b"ab"]))
         for rows_in, texts in text_blocks(batches):
             # bytes.split() cuts at ASCII white space only, where the tokenizer cuts too.
-            words = [t.split() for t in texts]
+            # The tokenizer ignores case; lower-casing ASCII first leaves fewer distinct words.
+            words = [(t.lower() if ignores_case else t).split() for t in texts]
             memo.learn(words)
             rows = []
             for doc_id, own in zip(rows_in.column("doc_id").to_pylist(), words):

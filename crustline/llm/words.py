@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
