@@ -201,6 +201,8 @@ def _labeller(languages: list[str], weights: dict):
             yield from word_evidence(weights, words[at : at + 50_000])
 
     def label(texts: list[bytes]) -> tuple[list[str], list[float]]:
+        if not languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         memo = worker_memo(key, evidence)
         words = [t.decode(errors="replace").lower().encode().split() for t in texts]
         memo.learn(words)
@@ -208,7 +210,7 @@ def _labeller(languages: list[str], weights: dict):
         for own in words:
             total = np.sum(list(map(memo.__getitem__, own)), axis=0, dtype=float) if own else np.zeros(1)
             letters = total[-1]
-            best = int(np.argmax(total[:-1])) if letters and languages else -1
+            best = int(np.argmax(total[:-1])) if letters else -1
             names.append(languages[best] if best >= 0 else UNDETERMINED)
             scores.append(min(1.0, float(total[best]) / float(letters)) if best >= 0 else 0.0)
         return names, scores
