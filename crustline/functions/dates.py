@@ -1,7 +1,8 @@
 """Strict reading of the text dates and times that sales files deliver.
 
 Dates are kept as delivered text.  A date counts only when it is exactly
-``yyyy-MM-dd`` and names a real calendar day; a time counts only when it is
+``yyyy-MM-dd`` and names a real calendar day (``\\z`` in the patterns allows no
+final line break, which ``$`` would); a time counts only when it is
 exactly ``HH:mm:ss`` with hour 00-23 and minute and second 00-59.  Anything
 else (``2023/01/05``, ``2024-02-30``, a leading space, ``7:5:3``) reads as NULL,
 so it matches no date filter and falls out of date groupings.
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crustline.functions import sql_fragments as sqlf
 from crustline.functions.sales import line_revenue, sales_lines
 from crustline.functions.text import normal_ingredients
+from crustline.operators.components import connected_components
 from crustline.session import checkpoint_dir
 
 
@@ -95,46 +96,14 @@ def pizza_ingredient_similarity(ingredients: DataFrame, threshold: float = 0.5)
     return out.where(F.col("jaccard") >= threshold)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation).
-
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.  Each
-    round sends every label across every edge and keeps the minimum, until no
-    label changes.  The edges are checkpointed once, so rounds never redo the
-    work that found them; labels are cached between rounds and their lineage
-    is cut with a reliable checkpoint every few rounds.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .checkpoint()
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        own = labels.select("node", "label", F.lit(True).alias("own"))
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(False).alias("own")
-        )
-        # The node's own label travels with the ones it receives, so one
-        # aggregation gives both the new label and whether it changed.
-        updated = own.unionByName(sent).groupBy("node").agg(
-            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")
-        )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("label") < F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def similar_pizza_groups(ingredients: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Connected groups of names linked by Jaccard similarity at least ``threshold``."""
-    nodes = ingredient_sets(ingredients).select(F.col("pizza_name").alias("node"))
-    links = pizza_ingredient_similarity(ingredients, threshold).select(F.col("pizza_a").alias("src"), F.col("pizza_b").alias("dst"))
-    labels = connected_components(nodes, links)
+    names = ingredient_sets(ingredients).select("pizza_name")
+    checkpoint_dir(ingredients.sparkSession)
+    roots = connected_components(pizza_ingredient_similarity(ingredients, threshold).select("pizza_a", "pizza_b"))
+    labels = names.join(roots, names.pizza_name == roots.node, "left").select(
+        F.col("pizza_name").alias("node"), F.coalesce("root", "pizza_name").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("pizza_name"), F.col("label").alias("group_id"), "group_size")
 

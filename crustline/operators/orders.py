@@ -9,10 +9,11 @@ order is bounded by the menu.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crustline.functions import sql_fragments as sqlf
+from crustline.functions.dates import order_instant
 from crustline.functions.sales import line_revenue, sales_lines
 from crustline.operators.calendar import dated_lines
 
@@ -51,6 +52,33 @@ def order_pizzas(sales: DataFrame) -> DataFrame:
     )
 
 
+def repeat_order_pairs(sales: DataFrame, days: int = 7) -> DataFrame:
+    """Per pizza: its orders, those followed by another order of it within ``days``, and their share.
+
+    An order's instant is its earliest line with a strict date and time; orders
+    at the same instant do not follow each other.  Orders are counted per
+    pizza and second first, and each second looks for the next one in its own
+    period or the one after, so a pizza that holds much of the table is spread
+    over as many groups as it has periods.
+    """
+    width = days * 24 * 3600
+    at = F.unix_timestamp(order_instant("order_date", "order_time").cast("timestamp")).alias("at")
+    lines = sales_lines(sales).where(F.col("order_id").isNotNull() & F.col("pizza_name").isNotNull())
+    orders = lines.select("order_id", "pizza_name", at).where(F.col("at").isNotNull())
+    orders = orders.groupBy("order_id", "pizza_name").agg(F.min("at").alias("at"))
+    seconds = orders.groupBy("pizza_name", "at").agg(F.count(F.lit(1)).alias("orders"))
+    seconds = seconds.withColumn("period", F.floor(F.col("at") / width))
+    # The first order of the next period is all that a period needs to know of it.
+    first = seconds.groupBy("pizza_name", (F.col("period") - 1).alias("period")).agg(F.min("at").alias("first_after"))
+    later = F.lead("at").over(Window.partitionBy("pizza_name", "period").orderBy("at"))
+    counted = seconds.withColumn("later", later).join(first, ["pizza_name", "period"], "left")
+    followed = F.coalesce("later", "first_after") - F.col("at") <= width
+    per = counted.groupBy("pizza_name").agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum(F.when(followed, F.col("orders"))), F.lit(0)).alias("pairs")
+    )
+    return per.where("pairs > 0").withColumn("share", F.col("pairs") / F.col("orders"))
+
+
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
     sizes = order_pizzas(sales).groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("basket_size"))
     return sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
@@ -156,6 +184,7 @@ def association_rules(sales: DataFrame, min_orders: int = 20, min_confidence: fl
         "confidence",
         "lift",
     ).where(F.col("confidence") >= min_confidence)
+    sets = sets.where(F.col("orders") >= min_orders)
     full = F.sort_array(F.array_union("antecedent", F.array("consequent")))
     return rules.join(sets, full == sets["items"]).select("antecedent", "consequent", "orders", "confidence", "lift")
 
@@ -188,3 +217,14 @@ SELECT a.pizza_name AS pizza_a, b.pizza_name AS pizza_b, count(*) AS orders
 FROM {_ORDER_PIZZAS} a JOIN {_ORDER_PIZZAS} b ON a.order_id = b.order_id AND a.pizza_name < b.pizza_name
 GROUP BY 1, 2 HAVING count(*) >= $min_orders
 """
+
+# Checking SQL: orders followed by another order of the same pizza within seven days.
+REPEAT_ORDER_PAIRS_SQL = f"""
+WITH o AS (SELECT order_id, pizza_name, min({sqlf.order_instant('order_date', 'order_time')}) AS at FROM pizza_sales
+           WHERE quantity > 0 AND order_id IS NOT NULL AND pizza_name IS NOT NULL GROUP BY 1, 2 HAVING at IS NOT NULL),
+s AS (SELECT pizza_name, at, count(*) AS n FROM o GROUP BY 1, 2),
+f AS (SELECT *, lead(at) OVER (PARTITION BY pizza_name ORDER BY at) AS later FROM s)
+SELECT pizza_name, CAST(sum(n) AS BIGINT) AS orders, CAST(sum(n) FILTER (WHERE later <= at + INTERVAL 7 DAY) AS BIGINT) AS pairs,
+       sum(n) FILTER (WHERE later <= at + INTERVAL 7 DAY) / sum(n) AS share
+FROM f GROUP BY pizza_name HAVING pairs > 0
+"""

@@ -149,10 +149,10 @@ def duplicate_category_mappings(categories: DataFrame) -> DataFrame:
 # --- delivered CSV text ---------------------------------------------------
 
 _BOM = "\ufeff"
-# A comma outside double quotes: followed by an even number of quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# One field with the comma before it: wrapped in double quotes, or anything without a comma.
+_FIELD = r'(?s),("[^"]*"(?=,|\z)|[^,]*)'
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def header_names(line: Column) -> Column:
@@ -182,7 +182,8 @@ def check_columns(csv_lines: DataFrame) -> DataFrame:
 
 def split_csv_fields(line: Column) -> Column:
     """Fields of a CSV line; a field wrapped in double quotes may hold commas and loses its quotes."""
-    return F.transform(F.split(line, _FIELD_SPLIT), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
 
 
 def data_lines(csv_lines: DataFrame) -> DataFrame:

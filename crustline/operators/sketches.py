@@ -64,19 +64,18 @@ def approx_top_pizzas(sales: DataFrame, k: int = 10, max_items_tracked: int = 10
 def stratified_sample_by_category(sales: DataFrame, categories: DataFrame, fraction: float, seed: int = 7) -> DataFrame:
     """Keep each joined (line, category) row independently with probability ``fraction``.
 
-    Every sales line first draws a seeded random number as it is read; each
-    joined row then hashes that number with its category and the seed into a
-    uniform value in [0, 1).  Copies of a line draw different numbers, rows of
-    one line with different categories hash differently, and the same seed
-    over the same input files gives the same rows, with no shuffle and no
-    per-category bookkeeping.
+    A row's draw is a hash of its values, its copy number and the seed, so the
+    same rows come back however the input is stored or split.  Equal rows are
+    counted first and each copy draws for itself, which also keeps a row with
+    very many copies from reaching one task whole.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must be in [0, 1]")
-    lines = sales_lines(sales).withColumn("_draw", F.rand(seed))
-    joined = with_categories(lines, categories)
-    bits = F.xxhash64(F.lit(seed), F.col("_draw"), F.col("category"))
+    columns = ["order_id", "pizza_name", "order_date", "quantity", "price", "category"]
+    counted = with_categories(sales_lines(sales), categories).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    # A hash skips NULLs; the mask of NULLs keeps (NULL, x) and (x, NULL) apart.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in columns])
+    bits = F.xxhash64(F.lit(seed), "_copy", nulls, *columns)
     uniform = F.pmod(bits, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return joined.where(uniform < F.lit(fraction)).select(
-        "order_id", "pizza_name", "order_date", "quantity", "price", "category"
-    )
+    return joined.where(uniform < F.lit(fraction)).select(*columns)

@@ -39,14 +39,13 @@ def _dataset(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def enriched(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    sales = tb.read_table_spread(spark, folder, tb.SALES) if spread else _t(spark, folder, tb.SALES)
-    return enrich.enrich_sales(sales, _t(spark, folder, tb.CATEGORIES), _t(spark, folder, tb.INGREDIENTS))
+def enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_sales(_t(spark, folder, tb.SALES), _t(spark, folder, tb.CATEGORIES), _t(spark, folder, tb.INGREDIENTS))
 
 
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched sales lines, published as the ``enriched_sales`` dataset."""
-    return store.publish_and_read(enriched(spark, folder, spread=True), _dataset(spark, "enriched_sales"))
+    return store.publish_and_read(enriched(spark, folder), _dataset(spark, "enriched_sales"))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +105,8 @@ SIMILARITY_THRESHOLD = 0.5
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 7
 AS_OF_INSTANT = "2024-06-30 23:59:59"
+RESTATED_INSTANT = "2024-09-30 23:59:59"
+DRIFT_PERIODS = (("2023-01-01", "2023-06-30"), ("2024-01-01", "2024-06-30"))
 TOP_PIZZAS_K = 10
 
 
@@ -121,6 +122,20 @@ def _ings(spark, folder):
     return _t(spark, folder, tb.INGREDIENTS)
 
 
+def category_share_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue shares of the first half of 2024 against the same months of 2023."""
+    return revenue.category_share_drift(_sales(spark, folder), _cats(spark, folder), *DRIFT_PERIODS)
+
+
+def repeat_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.repeat_order_pairs(_sales(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """What arrived and changed since the mid-year report of 2024, as known three months later."""
+    return versions.revenue_restatement(_sales(spark, folder), AS_OF_INSTANT, RESTATED_INSTANT)
+
+
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.daily_revenue(_sales(spark, folder))
 
@@ -252,7 +267,7 @@ def history_changes(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_sales_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch into the history and publish the result as a new version of ``sales_history``."""
     merged = versions.merge_into_history(
-        tb.read_table_spread(spark, folder, tb.HISTORY), tb.read_table_spread(spark, folder, tb.SALES)
+        tb.read_table(spark, folder, tb.HISTORY), tb.read_table(spark, folder, tb.SALES)
     )
     return store.publish_and_read(merged, _dataset(spark, "sales_history"))
 
@@ -260,7 +275,7 @@ def upsert_sales_history(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Label every row; accepted rows go to ``clean_sales``, the rest to ``quarantined_sales``."""
     labelled = store.publish_and_read(
-        quality.quarantine_bad_sales(tb.read_table_spread(spark, folder, tb.SALES)), _dataset(spark, "labelled_sales")
+        quality.quarantine_bad_sales(tb.read_table(spark, folder, tb.SALES)), _dataset(spark, "labelled_sales")
     )
     accepted, quarantined = quality.split_accepted(labelled)
     store.publish(accepted, _dataset(spark, "clean_sales"))
@@ -332,7 +347,7 @@ def stratified_sample_by_category(spark: SparkSession, folder: str) -> DataFrame
 
 def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table, published as ``curated_sales``."""
-    curated = curate.curated_sales(tb.read_table_spread(spark, folder, tb.SALES), _cats(spark, folder), _ings(spark, folder))
+    curated = curate.curated_sales(tb.read_table(spark, folder, tb.SALES), _cats(spark, folder), _ings(spark, folder))
     return store.publish_and_read(curated, _dataset(spark, "curated_sales"))
 
 
@@ -345,7 +360,7 @@ REFRESH_BATCH_FILES = 100
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> SourceResult:
     try:
-        df = tb.read_table_spread(spark, folder, name) if name == tb.SALES else tb.read_table(spark, folder, name)
+        df = tb.read_table(spark, folder, name)
         return counted(name, df, count=False)
     except Exception as exc:
         return SourceResult.failed(name, str(exc).splitlines()[0])

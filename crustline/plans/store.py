@@ -1,12 +1,14 @@
-"""Versioned Parquet datasets with atomic replacement.
-
-A dataset is a folder of versions.  ``publish`` writes a new version folder;
-Spark's output committer writes ``_SUCCESS`` only when the whole job has
-committed, so a version without it is an interrupted write and is never read.
-``current_version`` picks the newest committed version.  Replacing a dataset
-therefore never deletes or overwrites anything a reader might be using, a
-run stopped midway leaves the previous version in place, and a rerun simply
-publishes again.  Old versions stay until a retention job removes them.
+"""Parquet datasets that are replaced as a whole.
+
+``publish`` keeps the present rows of a dataset at ``<dataset>/current``, where
+any Parquet reader finds them and nothing else.  New rows take that place only
+once Spark's committer has marked them complete with ``_SUCCESS``, so a run
+stopped midway leaves the previous rows, and a rerun simply publishes again.
+Replaced folders are kept, hidden, for readers and for going back; a storage
+lifecycle rule on ``_replaced=*`` decides how long.
+
+Streams publish versions instead (``publish_version``), each named by the
+micro-batch that made it; the newest complete one counts.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
 _SUCCESS = "_SUCCESS"
+CURRENT = "current"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,25 +53,48 @@ def committed_versions(spark: SparkSession, dataset: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, dataset: str) -> str | None:
-    """Full path of the newest committed version of ``dataset``, or None."""
+    """Full path of the rows that ``dataset`` holds now, or None."""
+    dataset = dataset.rstrip("/")
     versions = committed_versions(spark, dataset)
-    return f"{dataset.rstrip('/')}/{versions[-1]}" if versions else None
+    if versions:
+        return f"{dataset}/{versions[-1]}"
+    if path_exists(spark, f"{dataset}/{CURRENT}/{_SUCCESS}"):
+        return f"{dataset}/{CURRENT}"
+    # A swap was interrupted: the newest complete folder counts.
+    names = sorted((n for n in list_children(spark, dataset) if n.startswith("_")), key=lambda n: n.split("=")[-1])
+    complete = [n for n in names if path_exists(spark, f"{dataset}/{n}/{_SUCCESS}")]
+    return f"{dataset}/{complete[-1]}" if complete else None
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs(spark, source)
+    if not fs.rename(path, _fs(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
-def publish(
-    df: DataFrame, dataset: str, partition_by: list[str] | None = None, version_prefix: str | None = None
-) -> str:
-    """Write ``df`` as a new committed version of ``dataset`` and return its path.
+def publish(df: DataFrame, dataset: str, partition_by: list[str] | None = None) -> str:
+    """Replace the rows of ``dataset`` by ``df`` and return their path, ``<dataset>/current``.
 
-    ``version_prefix`` names the version after something other than the
-    clock (a stream's batch id), keeping names unique with a random suffix.
+    The rows are written beside the present ones and take their place only
+    when complete, by two renames.  The folder replaced stays as
+    ``_replaced=...``, which readers of the dataset do not see.
     """
-    name = f"{version_prefix}{uuid.uuid4().hex[:8]}" if version_prefix else new_version_name()
-    target = f"{dataset.rstrip('/')}/{name}"
+    dataset, name = dataset.rstrip("/"), new_version_name().removeprefix(_VERSION_PREFIX)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{dataset}/_new={name}")
+    spark, current = df.sparkSession, f"{dataset}/{CURRENT}"
+    if path_exists(spark, current):
+        _rename(spark, current, f"{dataset}/_replaced={name}")
+    _rename(spark, f"{dataset}/_new={name}", current)
+    return current
+
+
+def publish_version(df: DataFrame, dataset: str, mark: str) -> str:
+    """Write ``df`` as the newest version of a versioned dataset, with ``mark`` in its name."""
+    target = f"{dataset.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}{mark}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
     return target
 
 

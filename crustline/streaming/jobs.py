@@ -2,14 +2,14 @@
 
 Delivered sales files land in a folder; a file stream source picks them up
 in arrival order, ``max_files_per_trigger`` at a time.  Every job keeps its
-progress (and its state, for aggregations and de-duplication) in a
+progress (and its state, for aggregations) in a
 checkpoint folder, so it can be stopped at any point and started again with
 the same final result:
 
-* appends (ingest, de-duplication, quarantine) use Spark's file sink, which
+* appends (ingest, quarantine) use Spark's file sink, which
   commits each micro-batch exactly once through its metadata log;
 * running aggregates keep their groups in the state store and publish the
-  complete result of each micro-batch as a version named by the batch id, so
+  complete result of each micro-batch as a version named by query and batch, so
   a replayed batch finds its version already committed and writes nothing;
 * the latest-line table rewrites only the order_id ranges a micro-batch
   touches and commits a manifest of the current ranges.
@@ -20,10 +20,12 @@ queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crustline.functions.dates import order_instant, sale_date
@@ -32,14 +34,19 @@ from crustline.operators.enrich import with_categories
 from crustline.operators.quality import quarantine_bad_sales
 from crustline.operators.versions import latest_sales_lines
 from crustline.plans import store
+from crustline.sources import files
 from crustline.tables import SALES_COLUMNS, SALES_SCHEMA
 
+RECEIPT_DATE = "receipt_date"
+
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 50) -> DataFrame:
     """Sales rows from Parquet files landing under ``landing`` (a folder or glob)."""
     return (
         spark.readStream.schema(SALES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # Spark's default forgets files a week older than the newest; deliveries may come later.
+        .option("maxFileAge", "36500d")
         .parquet(landing)
     )
 
@@ -51,6 +58,17 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _each_batch(df: DataFrame, step, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(step)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _commit_mark(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch by the query's own id, which a new checkpoint renews, and its number."""
+    query_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"-{query_id}-{batch_id}-"
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return writer.trigger(**(trigger or {"availableNow": True})).start(path)
@@ -61,20 +79,34 @@ def ingest_sales(stream: DataFrame, staged: str, checkpoint: str, trigger: dict
     return _file_sink(stream.select(*SALES_COLUMNS), staged, checkpoint, trigger)
 
 
-def dedupe_sales(stream: DataFrame, target: str, checkpoint: str, delay: str = "62 days", trigger: dict | None = None) -> StreamingQuery:
-    """Emit each distinct row once; copies arriving later are dropped.
+def dedupe_sales(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each distinct row once; copies are dropped whenever they arrive.
 
-    The de-duplication state is keyed by the whole row, including
-    ``received_at``; the watermark on ``received_at`` lets the state of rows
-    older than ``delay`` before the newest arrival expire, which bounds it.
-    Files arrive in receipt order, so no row is older than the watermark when
-    it arrives as long as one trigger never spans more than ``delay``.
+    Equal rows have equal receipt times, so a micro-batch is compared with the
+    stored rows of its own receipt dates only, which are partitions of the
+    target.  No state is kept and no row is ever too late.  A batch that runs
+    again after a stop finds what it stored before and adds what is missing.
     """
-    # Watermarks need a zoned timestamp; the cast is one-to-one, so keying on
-    # it as well changes nothing about which rows are equal.
-    timed = stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", delay).dropDuplicates([*SALES_COLUMNS, "_event_time"])
-    return _file_sink(deduped.drop("_event_time"), target, checkpoint, trigger)
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*SALES_COLUMNS)
+        days = [r[0] for r in rows.select(F.to_date("received_at")).distinct().collect()]
+        known = read_deduped(spark, target, days)
+        fresh = rows.subtract(known).withColumn(RECEIPT_DATE, F.to_date("received_at"))
+        fresh.write.mode("append").partitionBy(RECEIPT_DATE).parquet(target)
+
+    return _each_batch(stream, store_new, checkpoint, trigger)
+
+
+def read_deduped(spark: SparkSession, target: str, days: list | None = None) -> DataFrame:
+    """The rows stored by ``dedupe_sales``, of the given receipt dates or all."""
+    if not files.exists(spark, target):
+        return spark.createDataFrame([], SALES_SCHEMA)
+    rows = spark.read.schema(T.StructType([*SALES_SCHEMA.fields, T.StructField(RECEIPT_DATE, T.DateType())])).parquet(target)
+    if days is not None:
+        rows = rows.where(F.col(RECEIPT_DATE).isin(days) | F.col(RECEIPT_DATE).isNull())
+    return rows.select(*SALES_COLUMNS)
 
 
 def quarantine_sales(
@@ -94,24 +126,13 @@ def quarantine_sales(
     )
 
 
-def _publish_per_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prefix = f"v={batch_id:015d}-"
-        if any(v.startswith(prefix) for v in store.committed_versions(batch.sparkSession, target)):
-            return
-        store.publish(batch, target, version_prefix=prefix)
-
-    return write
-
-
 def _complete(df: DataFrame, target: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish_per_batch(target))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        mark = _commit_mark(batch.sparkSession, checkpoint, batch_id)
+        if not any(mark in v for v in store.committed_versions(batch.sparkSession, target)):
+            store.publish_version(batch, target, mark)
+
+    return _each_batch(df, publish, checkpoint, trigger, "complete")
 
 
 def daily_pizza_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -192,7 +213,7 @@ def latest_lines_upsert(
     touched range is merged with the batch (the batch rule: latest
     ``received_at``, then quantity, price, source_file) and rewritten, and all
     other ranges are kept as they are.  A manifest lists the current folder of
-    every range; publishing the manifest version named by the batch id is the
+    every range; publishing the manifest version named by query and batch is the
     commit, so an interrupted batch leaves only unreferenced folders and a
     replayed batch finds its manifest committed and changes nothing.  The
     final table does not depend on batch boundaries.
@@ -201,9 +222,9 @@ def latest_lines_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prefix = f"v={batch_id:015d}-"
+        mark = _commit_mark(spark, checkpoint, batch_id)
         versions = store.committed_versions(spark, _manifests(target))
-        if any(v.startswith(prefix) for v in versions):
+        if any(mark in v for v in versions):
             return
         rows = (
             batch.select(*SALES_COLUMNS)
@@ -223,17 +244,13 @@ def latest_lines_upsert(
         paths = [r["path"] for r in manifest.where(in_touched).collect()]
         current = spark.read.parquet(*paths) if paths else spark.createDataFrame([], SALES_SCHEMA)
         merged = latest_sales_lines(current.select(*SALES_COLUMNS).unionByName(rows.drop("bucket")))
-        data = f"{target}/_data/{prefix}{uuid.uuid4().hex[:8]}"
-        merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(data)
+        data = f"{target}/_data/{uuid.uuid4().hex}"
+        # Rows of one range meet in few tasks, so that each range is few files.
+        merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(data)
         entries = spark.createDataFrame([(b, f"{data}/bucket={b}") for b in touched], _MANIFEST_SCHEMA)
-        store.publish(manifest.where(~in_touched).unionByName(entries), _manifests(target), version_prefix=prefix)
+        store.publish_version(manifest.where(~in_touched).unionByName(entries), _manifests(target), mark)
 
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _each_batch(stream, merge, checkpoint, trigger)
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:

@@ -77,31 +77,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-# Inputs below this size are spread over the cores before row-level writes.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (one metadata call to the file system)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
-
-
-def read_table_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for a row-level write, spreading a small one over the cores.
-
-    A small table is often a single Parquet row group, which Spark scans in
-    one task; every narrow step after the scan, the write included, would
-    then run in that task alone.  Below ``SMALL_INPUT_BYTES`` the rows are
-    spread round-robin over ``defaultParallelism`` partitions (a shuffle of a
-    small input); larger tables already arrive in many splits and are read
-    as they are, so no large input is ever shuffled for this.
-    """
-    df = read_table(spark, folder, name)
-    if input_bytes(spark, table_path(folder, name)) < SMALL_INPUT_BYTES:
-        return df.repartition(spark.sparkContext.defaultParallelism)
-    return df

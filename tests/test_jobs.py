@@ -33,14 +33,19 @@ def test_transform_job_rerun_gives_identical_datasets(spark):
     snapshot = sorted(map(str, store.read_current(spark, f"{root}/enriched_sales").collect()))
     jobs.transform_job(spark, *_sources(spark), root)
     assert sorted(map(str, store.read_current(spark, f"{root}/enriched_sales").collect())) == snapshot
-    assert len(store.committed_versions(spark, f"{root}/enriched_sales")) == 2
+    # Any Parquet reader sees the rows of the last run alone.
+    assert sorted(map(str, spark.read.parquet(f"{root}/enriched_sales/current").collect())) == snapshot
 
 
-def test_uncommitted_version_is_never_read(spark):
+def test_stopped_write_or_swap_leaves_complete_rows(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store.publish(spark.range(3), f"{root}/ds")
-    os.makedirs(f"{root}/ds/v=999999999999999-partial")
+    os.makedirs(f"{root}/ds/_new=999999999999999-partial")
     assert store.read_current(spark, f"{root}/ds").count() == 3
+    os.rename(f"{root}/ds/current", f"{root}/ds/_replaced=000000000000009-x")
+    assert store.read_current(spark, f"{root}/ds").count() == 3
+    store.publish(spark.range(4), f"{root}/ds")
+    assert store.read_current(spark, f"{root}/ds").count() == 4
 
 
 def test_incremental_ingest_stages_each_file_once(spark):

@@ -26,8 +26,11 @@ def test_positive_quantity_filter_is_pushed(spark, folder):
 
 
 def test_dimensions_join_without_shuffling_sales(spark, folder):
-    plan = catalog.enriched(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "AdaptiveSparkPlan" in plan
+    df = catalog.enriched(spark, folder)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize(

@@ -58,7 +58,7 @@ def test_dedupe_drops_copies_arriving_later(spark):
     rows = _rows(1, fx.SALES_ROWS[:4])
     root = _landing(spark, [rows + rows[:1], rows[:2]])
     st.run_available(st.dedupe_sales(st.sales_stream(spark, f"{root}/landing/wave=*", 1), f"{root}/out", f"{root}/ckpt"))
-    out = spark.read.parquet(f"{root}/out")
+    out = st.read_deduped(spark, f"{root}/out")
     assert _same(out, spark.createDataFrame(rows, SALES_SCHEMA))
 
 
