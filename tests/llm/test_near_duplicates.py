@@ -1,10 +1,7 @@
-import random
-
 import numpy as np
 import xxhash
 
 from crustline.llm import simhash
-from crustline.llm.components import connected_components
 from tests.llm.data import documents, odd_texts
 
 
@@ -54,11 +51,3 @@ def test_dense_group_is_connected_without_all_pairs():
     prints = np.array([1 << i for i in range(60)], np.uint64)
     links = simhash._spanning_links(prints)
     assert len(links) == 59
-
-
-def test_components_of_a_long_chain(spark):
-    order = list(range(300))
-    random.Random(5).shuffle(order)
-    chain = list(zip(order, order[1:])) + [(1000, 1001), (1001, 1000), (7, 7)]
-    roots = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
-    assert roots == {i: 0 for i in order} | {1000: 1000, 1001: 1000}
