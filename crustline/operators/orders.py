@@ -220,11 +220,11 @@ GROUP BY 1, 2 HAVING count(*) >= $min_orders
 
 # Checking SQL: orders followed by another order of the same pizza within seven days.
 REPEAT_ORDER_PAIRS_SQL = f"""
-WITH o AS (SELECT order_id, pizza_name, min({sqlf.order_instant('order_date', 'order_time')}) AS at FROM pizza_sales
-           WHERE quantity > 0 AND order_id IS NOT NULL AND pizza_name IS NOT NULL GROUP BY 1, 2 HAVING at IS NOT NULL),
-s AS (SELECT pizza_name, at, count(*) AS n FROM o GROUP BY 1, 2),
-f AS (SELECT *, lead(at) OVER (PARTITION BY pizza_name ORDER BY at) AS later FROM s)
-SELECT pizza_name, CAST(sum(n) AS BIGINT) AS orders, CAST(sum(n) FILTER (WHERE later <= at + INTERVAL 7 DAY) AS BIGINT) AS pairs,
-       sum(n) FILTER (WHERE later <= at + INTERVAL 7 DAY) / sum(n) AS share
+WITH o AS (SELECT order_id, pizza_name, min({sqlf.order_instant('order_date', 'order_time')}) AS placed FROM pizza_sales
+           WHERE quantity > 0 AND order_id IS NOT NULL AND pizza_name IS NOT NULL GROUP BY 1, 2 HAVING placed IS NOT NULL),
+s AS (SELECT pizza_name, placed, count(*) AS n FROM o GROUP BY 1, 2),
+f AS (SELECT *, lead(placed) OVER (PARTITION BY pizza_name ORDER BY placed) AS later FROM s)
+SELECT pizza_name, CAST(sum(n) AS BIGINT) AS orders, CAST(sum(n) FILTER (WHERE later <= placed + INTERVAL 7 DAY) AS BIGINT) AS pairs,
+       sum(n) FILTER (WHERE later <= placed + INTERVAL 7 DAY) / sum(n) AS share
 FROM f GROUP BY pizza_name HAVING pairs > 0
 """
