@@ -22,21 +22,6 @@ from crustline.functions import sql_fragments as sqlf
 from crustline.functions.dates import day_of_week
 from crustline.functions.sales import line_revenue, sales_lines
 
-ENRICHED_COLUMNS = (
-    "pizza_name",
-    "order_id",
-    "order_date",
-    "order_time",
-    "quantity",
-    "price",
-    "source_file",
-    "received_at",
-    "category",
-    "ingredients",
-    "total_price",
-    "day_of_week",
-)
-
 
 def with_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Left join rows to every category row with an exactly equal pizza_name."""

@@ -7,8 +7,6 @@ are always the whole input.
 
 from __future__ import annotations
 
-import logging
-import time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,6 @@ from crustline.functions.dates import sale_date, valid_time_text
 from crustline.functions.text import normal_form
 from crustline.tables import INPUT_TABLES, SALES_COLUMNS, SALES_CSV_COLUMNS, SCHEMAS
 
-log = logging.getLogger(__name__)
 
 # Reasons of the quarantine, in the order in which they are tested.
 QUARANTINE_REASONS = ("missing_order_id", "bad_date", "bad_time", "missing_pizza", "bad_quantity", "bad_price")
@@ -96,17 +93,6 @@ def dataset_metrics(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def log_dataset_metrics(named: dict[str, DataFrame]) -> DataFrame:
-    """Count the datasets and log each count with the elapsed time of the counting job."""
-    started = time.monotonic()
-    metrics = dataset_metrics(named).collect()
-    elapsed = time.monotonic() - started
-    for row in metrics:
-        log.info("dataset %s: %d rows (counted in %.2f s)", row["dataset"], row["rows"], elapsed)
-    spark = next(iter(named.values())).sparkSession
-    return spark.createDataFrame(metrics, "dataset string, rows bigint")
-
-
 SAMPLE_ORDER = ("received_at", "order_id", "pizza_name", "order_date", "order_time", "quantity", "price", "source_file")
 
 
