@@ -67,19 +67,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def _positions(parents: DataFrame) -> DataFrame:
     """``message_id``, ``thread_id`` and ``depth`` from messages and the messages they answer.
 
-    Every round doubles the distance that each message looks back.
+    Every round doubles the distance that a message looks back.  Messages that
+    have reached the first one of their thread take no part in later rounds.
     """
-    paths = parents.select(
-        "message_id", F.coalesce("parent_id", "message_id").alias("thread_id"), F.col("parent_id").isNotNull().cast("long").alias("depth")
-    ).checkpoint()
-    deepest = None
-    while deepest != (now := paths.agg(F.sum("depth")).first()[0]):
-        deepest = now
-        above = paths.where("depth > 0").toDF("thread_id", "above", "more")
-        joined = paths.join(above, "thread_id", "left")
-        depth = (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        paths = joined.select("message_id", F.coalesce("above", "thread_id").alias("thread_id"), depth).checkpoint()
-    return paths
+    answer = F.col("parent_id").isNotNull()
+    paths = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("thread_id"), answer.cast("long").alias("depth"))
+    done, open_paths = paths.where("depth = 0"), paths.where("depth > 0")
+    while not open_paths.isEmpty():
+        above = done.unionByName(open_paths).where("depth > 0").toDF("thread_id", "above", "more")
+        joined = open_paths.join(above, "thread_id", "left").select(
+            "message_id",
+            F.coalesce("above", "thread_id").alias("thread_id"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("above").isNull().alias("arrived"),
+        ).checkpoint()
+        done = done.unionByName(joined.where("arrived").drop("arrived"))
+        open_paths = joined.where("NOT arrived").drop("arrived")
+    return done
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:

@@ -31,5 +31,12 @@ def test_threads_are_rebuilt_from_quotes(spark):
     }
 
 
+def test_long_thread_keeps_its_order(spark):
+    # A made-up thread of 70 mails, each quoting the one before.
+    mails = [(i, "a", f"mail {i}" + (f"\n> mail {i - 1}" if i else "")) for i in range(70)]
+    rows = quotes.link_quotes(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()
+    assert sorted((r.message_id, r.thread_id, r.depth) for r in rows) == [(i, 0, i) for i in range(70)]
+
+
 def test_empty_table(spark):
     assert quotes.link_quotes(spark.createDataFrame([], "message_id long, role string, text string")).count() == 0
