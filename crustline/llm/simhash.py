@@ -125,8 +125,8 @@ def _group_links(keys: np.ndarray, prints: np.ndarray) -> np.ndarray:
     """Links within groups of equal keys; rows are sorted by key."""
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     sizes = np.diff(np.r_[starts, len(keys)])
-    out = []
-    for step in range(1, SMALL_GROUP):
+    out = [np.zeros((0, 2), np.uint64)]
+    for step in range(1, min(SMALL_GROUP, len(keys))):
         first = np.flatnonzero(np.repeat(sizes <= SMALL_GROUP, sizes)[: len(keys) - step] & (keys[step:] == keys[:-step]))
         a, b = prints[first], prints[first + step]
         close = np.bitwise_count(a ^ b) <= MAX_DISTANCE

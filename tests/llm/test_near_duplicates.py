@@ -51,3 +51,10 @@ def test_dense_group_is_connected_without_all_pairs():
     prints = np.array([1 << i for i in range(60)], np.uint64)
     links = simhash._spanning_links(prints)
     assert len(links) == 59
+
+
+def test_links_in_tasks_with_few_rows():
+    for rows in range(1, 20):
+        prints = np.arange(rows, dtype=np.uint64)
+        links = simhash._group_links(np.full(rows, 7), prints)
+        assert set(links.ravel().tolist()) == (set(range(rows)) if rows > 1 else set())
