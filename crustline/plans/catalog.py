@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from crustline import tables as tb
 from crustline.functions import sql_fragments as sqlf
-from crustline.operators import calendar, curate, enrich, orders, prices, quality, questions, revenue, sketches, versions
+from crustline.operators import calendar, curate, demand, enrich, orders, prices, quality, questions, revenue, sketches, versions
 from crustline.operators import ingredients as ingredient_ops
 from crustline.operators import models
-from crustline.plans import incremental, jobs, store
+from crustline.plans import backfill, incremental, jobs, store
 from crustline.session import new_run_dir, output_root
 from crustline.sources.parquet import read_sales_history
 from crustline.sources.result import SourceResult, counted
@@ -413,6 +413,17 @@ def incremental_daily_revenue_refresh(spark: SparkSession, folder: str) -> DataF
     return incremental.refresh_until_current(spark, _sales(spark, folder), root, REFRESH_BATCH_FILES)
 
 
+BACKFILL_START, BACKFILL_END = "2023-12-01", "2024-01-31"
+
+
+def backfill_enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the sales history, then rebuild the backfill period from the delivered sales; returns the whole dataset."""
+    dataset, dimensions = new_run_dir(spark, "enriched_by_date"), (_cats(spark, folder), _ings(spark, folder))
+    backfill.build(backfill.dated_enriched_sales(_t(spark, folder, tb.HISTORY), *dimensions), dataset)
+    backfill.backfill(_sales(spark, folder), *dimensions, dataset, BACKFILL_START, BACKFILL_END)
+    return backfill.read(spark, dataset)
+
+
 # Checking SQL (DuckDB) for the jobs over the table folder.
 TRANSFORM_JOB_SQL = f"""
 SELECT 'enriched_sales' AS dataset, count(*) AS rows FROM ({enrich.ENRICH_SALES_SQL})
@@ -436,6 +447,7 @@ USING (source_file)
 
 CLUSTERS = 6
 FORECAST_DAYS = 28
+DEMAND_FIRST_DAY = "2024-11-01"
 ANOMALY_THRESHOLD = 6.0
 
 
@@ -451,6 +463,10 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.daily_revenue_forecast(_sales(spark, folder), FORECAST_DAYS)
 
 
+def ingredient_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.ingredient_demand_forecast(_sales(spark, folder), _ings(spark, folder), DEMAND_FIRST_DAY)
+
+
 def quantity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return models.quantity_anomalies(_sales(spark, folder), ANOMALY_THRESHOLD)
 
