@@ -16,6 +16,7 @@ from crustline.functions import sql_fragments as sqlf
 from crustline.functions.dates import order_instant
 from crustline.functions.sales import line_revenue, sales_lines
 from crustline.operators.calendar import dated_lines
+from crustline.session import stored
 
 
 def order_summary(sales: DataFrame) -> DataFrame:
@@ -97,32 +98,20 @@ def baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_of(items):
-    """All (a, b) pairs with a before b of a sorted array, built with higher-order functions."""
-    n = F.size(items)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.transform(
-                F.slice(items, i + 2, n), lambda y: F.struct(F.element_at(items, i + 1).alias("pizza_a"), y.alias("pizza_b"))
-            ),
-        )
-    )
-
-
 def pizza_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of different pizzas ordered together in at least ``min_orders`` baskets.
 
     A pair can only reach ``min_orders`` if both its pizzas do, so baskets are
     first cut down to pizzas with enough orders (the a-priori rule).  Equal
     baskets are then counted once with a weight, so pairs are formed per
-    distinct basket, not per order.
+    distinct basket, not per order.  A basket first gives a row per pizza and
+    then that row its pairs, so no value ever holds all pairs of a basket.
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
     pairs = order_pizzas(sales)
     frequent = pairs.groupBy("pizza_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
-    kept = pairs.join(frequent.select("pizza_name"), "pizza_name", "left_semi")
+    kept = pairs.join(stored(frequent.select("pizza_name"), "frequent-pizzas"), "pizza_name", "left_semi")
     patterns = (
         kept.groupBy("order_id")
         .agg(F.sort_array(F.collect_list("pizza_name")).alias("items"))
@@ -130,9 +119,11 @@ def pizza_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFrame:
         .groupBy("items")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    exploded = patterns.select(F.explode(_pairs_of(F.col("items"))).alias("p"), "weight")
+    firsts = patterns.select("items", "weight", F.posexplode("items").alias("place", "pizza_a"))
+    after = F.slice("items", F.col("place") + 2, F.size("items"))
     return (
-        exploded.groupBy(F.col("p.pizza_a").alias("pizza_a"), F.col("p.pizza_b").alias("pizza_b"))
+        firsts.select("pizza_a", F.explode(after).alias("pizza_b"), "weight")
+        .groupBy("pizza_a", "pizza_b")
         .agg(F.sum("weight").alias("orders"))
         .where(F.col("orders") >= min_orders)
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.crustline.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -58,3 +58,15 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, never used before."""
     return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a folder of its own and read from there.
+
+    Spark then plans joins by the real size of the rows.  For an aggregate it
+    can only guess that size from its input, and would shuffle both sides of a
+    join between a large table and a few statistics about it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

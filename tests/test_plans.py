@@ -33,6 +33,17 @@ def test_dimensions_join_without_shuffling_sales(spark, folder):
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("name", ["price_outliers", "quantity_anomalies"])
+def test_pizza_statistics_are_broadcast_to_large_sales(spark, data_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # less than the sales table
+    try:
+        plan = _plan(getattr(catalog, name)(spark, os.path.join(data_dir, "sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 1
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     ["enriched", "daily_revenue", "order_summary", "latest_sales_lines", "ingredient_popularity",
