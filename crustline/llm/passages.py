@@ -8,10 +8,11 @@ and neighbouring strings mostly share one.
 1. Every document lists its anchors; those found in one document alone drop out.
 2. Around each remaining anchor the text of its strings is cut out and sent to
    the shard of the anchor.  Copies of one cut are combined before the shuffle.
-3. Each shard sorts its suffixes by refinement: suffixes that agree so far are
-   sorted by their next eight bytes, until 50 bytes are compared or a suffix
-   stands alone (after Larsson and Sadakane).  In a group of equal strings all
-   but those of the smallest ``doc_id`` are marked.
+3. Each shard builds the suffix array of its cuts by Larsson and Sadakane's
+   refinement, and the common prefixes of neighbours in it by Kasai's method.
+   Neighbours with 50 bytes in common are equal strings, of which all but those
+   of the smallest ``doc_id`` are marked.  A large shard has several suffix
+   arrays, whose strings are looked up in each other by binary search.
 4. The marked ranges come back to their documents.
 """
 
@@ -33,6 +34,9 @@ GRAM = 16
 BLOCK_BYTES = 1 << 23  # below 2^24, the positions that fit beside a hash
 POSITION = np.uint64((1 << 24) - 1)
 SHARDS_PER_PARTITION = 4
+SORT_BYTES = 1 << 22
+# Two words of eight bytes differ by less than 256^n if all but their last n bytes are equal.
+BYTE_LIMITS = np.array([1 << 8 * n for n in range(8)], np.uint64)
 CUT_SCHEMA = "shard int, docs binary, starts binary, sizes binary, text binary"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -183,23 +187,114 @@ def _later_copies(cuts: list[bytes], docs: np.ndarray) -> np.ndarray:
     return np.array([first[cut] < doc for cut, doc in zip(cuts, ids)], bool)
 
 
-def repeated_strings(data: bytes, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether the string at each start also occurs, among these, in a document with a smaller id."""
-    words = _next_eight(np.frombuffer(data, np.uint8))
-    marked = np.zeros(len(starts), bool)
-    index, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        keys = words[starts[index] + offset]
-        order = np.lexsort((keys, group))
-        index, group, keys = index[order], group[order], keys[order]
-        new = np.r_[True, (group[1:] != group[:-1]) | (keys[1:] != keys[:-1])][: len(index)]
-        alone = new & np.r_[new[1:], True][: len(index)]
-        index, group = index[~alone], np.cumsum(new)[~alone]
-    if len(index):
-        first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        least = np.minimum.reduceat(docs[index], first)
-        marked[index] = docs[index] > np.repeat(least, np.diff(np.r_[first, len(index)]))
-    return marked
+def suffix_array(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of a text in sorted order, and the rank of each.
+
+    ``words`` holds the next eight bytes from every position.  After a first
+    sort by them, suffixes that agree so far are sorted by the ranks of what
+    follows, which doubles the bytes compared each time (Larsson and Sadakane,
+    2007).  The text counts as followed by zeros; of equal suffixes the
+    shorter comes first.
+    """
+    size, known = len(words), 8
+    order = np.argsort(words)
+    ranks = np.empty(size, np.int64)
+    places, at, keys = np.arange(size), order, words[order]
+    while len(places):
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        ranks[at] = places[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+        places = places[~(new & np.r_[new[1:], True])]
+        at = order[places]
+        after = at + known
+        keys = ranks[at] << 32 | np.where(after < size, ranks[np.minimum(after, size - 1)] + known + 1, size - at)
+        by_key = np.argsort(keys)
+        at, keys = at[by_key], keys[by_key]
+        order[places] = at
+        known *= 2
+    return order, ranks
+
+
+def common_prefixes(words: np.ndarray, order: np.ndarray, ranks: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many bytes each suffix, in sorted order, has in common with the one before it.
+
+    A suffix shares at most one byte less with its predecessor than the suffix
+    that begins one byte earlier (Kasai et al., 2001), so only bytes beyond
+    that are compared.  All cuts (``begins``, ``sizes``) are gone through at
+    the same time, one byte after the other.
+    """
+    lengths = np.zeros(len(order), np.int64)
+    longest_first = np.argsort(-sizes)
+    begins, sizes = begins[longest_first], sizes[longest_first]
+    shared = np.zeros(len(begins), np.int64)
+    for step in range(sizes[0]):
+        here = begins[: np.searchsorted(-sizes, -step)] + step
+        before = order[ranks[here] - 1]
+        shared = np.maximum(shared[: len(here)] - 1, 0)
+        growing = np.arange(len(here))
+        while len(growing):
+            a, b = here[growing] + shared[growing], before[growing] + shared[growing]
+            inside = np.maximum(a, b) < len(words)
+            growing, a, b = growing[inside], a[inside], b[inside]
+            equal = 8 - np.searchsorted(BYTE_LIMITS, words[a] ^ words[b], side="right")
+            shared[growing] += equal
+            growing = growing[equal == 8]
+        shared[ranks[here] == 0] = 0  # the first suffix has none before it
+        lengths[ranks[here]] = shared
+    return lengths
+
+
+class SortedStrings:
+    """The strings of 50 bytes within some cuts of text, in sorted order."""
+
+    def __init__(self, cuts: list[bytes], docs: np.ndarray):
+        sizes = np.array([len(c) for c in cuts], np.int64)
+        ends = np.cumsum(sizes)
+        self.text = np.frombuffer(b"".join(cuts) + bytes(7), np.uint8)
+        words = _next_eight(self.text)
+        order, ranks = suffix_array(words)
+        prefixes = common_prefixes(words, order, ranks, ends - sizes, sizes)
+        whole = (np.repeat(ends, sizes) - np.arange(len(words)) >= LENGTH)[order]
+        group = np.cumsum(prefixes < LENGTH)[whole]
+        self.starts = order[whole]
+        self.docs = np.repeat(docs, sizes)[self.starts]
+        self.first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])  # of each group of equal strings
+        self.least = np.minimum.reduceat(self.docs, self.first)
+
+    def distinct(self) -> np.ndarray:
+        strings = np.lib.stride_tricks.sliding_window_view(self.text, LENGTH)[self.starts[self.first]]
+        return strings.view(f"S{LENGTH}").ravel()
+
+    def repeated(self, others: list[SortedStrings]) -> np.ndarray:
+        """Where strings start, in ascending order, that a document with a smaller id has here or in ``others``."""
+        least = self.least
+        for other in others:
+            own, theirs = self.distinct(), other.distinct()
+            at = np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)
+            least = np.where(theirs[at] == own, np.minimum(least, other.least[at]), least)
+        return np.sort(self.starts[self.docs > np.repeat(least, np.diff(np.r_[self.first, len(self.docs)]))])
+
+
+def repeated_in_cuts(cuts: list[bytes], docs: np.ndarray, sort_bytes: int = SORT_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ranges (number of the cut, start, stop) of strings that a cut of a smaller document has too.
+
+    Cuts are sorted in blocks of about ``sort_bytes``, which bounds the memory
+    that sorting takes; every block then searches the others.
+    """
+    if not cuts:
+        return
+    ends = np.cumsum([len(c) for c in cuts])
+    edges = [0, *(np.flatnonzero(np.diff(ends // sort_bytes)) + 1).tolist(), len(cuts)]
+    blocks = [SortedStrings(cuts[a:b], docs[a:b]) for a, b in zip(edges, edges[1:])]
+    for number, (edge, block) in enumerate(zip(edges, blocks)):
+        marked = block.repeated(blocks[:number] + blocks[number + 1 :])
+        if len(marked):
+            marked += ends[edge - 1] if edge else 0
+            cut = np.searchsorted(ends, marked, side="right")
+            first = np.flatnonzero(np.r_[True, (np.diff(marked) != 1) | (np.diff(cut) != 0)])
+            last = np.r_[first[1:], len(marked)] - 1
+            cut = cut[first]
+            begins = np.r_[0, ends][cut]
+            yield cut, marked[first] - begins, marked[last] - begins + LENGTH
 
 
 def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
@@ -247,19 +342,12 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
             sizes = _joined(rows, "sizes", np.uint8).astype(np.int64)
             data = b"".join(r["text"] for r in rows)
             begins = np.cumsum(sizes) - sizes
-            later = _later_copies([data[a : a + n] for a, n in zip(begins.tolist(), sizes.tolist())], docs)
+            cuts = [data[a : a + n] for a, n in zip(begins.tolist(), sizes.tolist())]
+            later = _later_copies(cuts, docs)
             yield ranges(docs[later], starts[later], (starts + sizes)[later])
             rest = np.flatnonzero(~later)
-            counts = sizes[rest] - LENGTH + 1
-            cut_of = np.repeat(rest, counts)
-            within = np.arange(len(cut_of)) - np.repeat(np.cumsum(counts) - counts, counts)
-            marked = np.flatnonzero(repeated_strings(data, begins[cut_of] + within, docs[cut_of])) if len(rest) else rest
-            if len(marked):
-                new = np.r_[True, (np.diff(marked) != 1) | (np.diff(cut_of[marked]) != 0)]
-                first = np.flatnonzero(new)
-                last = np.r_[first[1:], len(marked)] - 1
-                at = cut_of[marked[first]]
-                yield ranges(docs[at], starts[at] + within[marked[first]], starts[at] + within[marked[last]] + LENGTH)
+            for at, first, stop in repeated_in_cuts([cuts[i] for i in rest], docs[rest]):
+                yield ranges(docs[rest[at]], starts[rest[at]] + first, starts[rest[at]] + stop)
 
     cuts = documents.mapInArrow(cut, CUT_SCHEMA).repartition("shard").sortWithinPartitions("shard")
     return cuts.mapInArrow(resolve, "doc_id long, start long, stop long")

@@ -1,4 +1,9 @@
 import hashlib
+import random
+from itertools import takewhile
+
+import numpy as np
+import pytest
 
 from crustline.llm import passages
 from tests.llm.data import documents, odd_texts
@@ -22,3 +27,34 @@ def test_result_matches_every_string_compared(spark):
 
 def test_empty_table(spark):
     assert passages.repeated_passages(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("alphabet", [b"\0", b"ab", b"\0\x7f\xff", bytes(range(256))])
+def test_suffixes_are_sorted_with_their_common_prefixes(alphabet):
+    rng = random.Random(3)
+    cuts = [bytes(rng.choices(alphabet, k=rng.randint(50, 90))) for _ in range(6)]
+    cuts.append(cuts[0] + b"a")
+    text, sizes = b"".join(cuts), np.array([len(c) for c in cuts])
+    words = passages._next_eight(np.frombuffer(text + bytes(7), np.uint8))
+    order, ranks = passages.suffix_array(words)
+    assert order.tolist() == sorted(range(len(text)), key=lambda i: (text[i:].ljust(len(text), b"\0"), -i))
+    assert ranks[order].tolist() == list(range(len(text)))
+    shared = passages.common_prefixes(words, order, ranks, np.cumsum(sizes) - sizes, sizes)
+    for (a, b), n in zip(zip(order, order[1:]), shared[1:]):
+        same = sum(1 for _ in takewhile(lambda x: x[0] == x[1], zip(text[a:], text[b:])))
+        assert min(n, len(text) - max(a, b)) == same
+
+
+@pytest.mark.parametrize("sort_bytes", [60, 700, 1 << 20])
+def test_several_suffix_arrays_find_the_same_strings(sort_bytes):
+    rng = random.Random(5)
+    source = [bytes(rng.choices(b"\0ab\xff", k=200)) for _ in range(4)]
+    cuts = [text[at : at + rng.randint(50, 84)] for text in source for at in rng.choices(range(110), k=12)]
+    docs = np.array([rng.randrange(9) for _ in cuts])
+    first = {}
+    for cut, doc in zip(cuts, docs):
+        for i in range(len(cut) - 49):
+            first[cut[i : i + 50]] = min(doc, first.get(cut[i : i + 50], doc))
+    expected = {(n, i) for n, cut in enumerate(cuts) for i in range(len(cut) - 49) if first[cut[i : i + 50]] < docs[n]}
+    found = passages.repeated_in_cuts(cuts, docs, sort_bytes)
+    assert {(n, i) for part in found for n, a, b in zip(*part) for i in range(a, b - 49)} == expected
