@@ -26,7 +26,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate class."""
+    """The document with the smallest id of every near-duplicate class.
+
+    Repeated rows of one id are one document, and rows without an id stay.
+    """
     classes = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS)
     later = classes.where("doc_id != component_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

@@ -27,6 +27,7 @@ EDITED_LINE_WORDS = 10
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 LINE_SCHEMA = "doc_id long, line_no int, high long, low long, halves array<long>"
 VARIANT_SCHEMA = "doc_id long, line_no int, variant long, place int"
+NEW_TEXT = "text without repeated lines"
 REMOVED = ("doc_id", "line_no", "kept_doc_id", "kept_line_no", "edits")
 
 
@@ -79,7 +80,8 @@ def _line_table(documents: DataFrame) -> DataFrame:
                 names = ("doc_id", "line_no", "high", "low", "halves")
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lines, LINE_SCHEMA)
+    named = documents.where(F.col("doc_id").isNotNull())
+    return named.select(F.col("doc_id").cast("long"), "text").mapInArrow(lines, LINE_SCHEMA)
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -113,8 +115,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Line numbers count from 0.  Lines are compared by their words, so white
     space does not matter; lines without words, null and empty texts have
     nothing to repeat.  Of repeated rows with one ``doc_id`` equal line
-    numbers count as the same line.  Other columns are ignored; an empty table
-    gives no rows.
+    numbers count as the same line.  Rows without a ``doc_id`` take no part.
+    Other columns are ignored; an empty table gives no rows.
     """
     place = F.struct("doc_id", "line_no")
     with Scratch(documents.sparkSession, "lines") as scratch:
@@ -156,12 +158,14 @@ def without_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     A column ``n_chars`` is brought up to date.  Documents that lose no line
     stay as they are, empty ones included.
     """
-    gone = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    joined = documents.join(gone, "doc_id", "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    changed = F.col("_gone").isNotNull()
-    out = joined.withColumn("text", F.when(changed, left).otherwise(F.col("text"))).where(~changed | F.col("text").rlike(r"\S"))
+    gone = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")).alias("gone")
+    joined = documents.alias("docs").join(gone, F.col("docs.doc_id") == F.col("gone.doc_id"), "left")
+    changed = F.col("gone.numbers").isNotNull()
+    left = F.filter(F.split("docs.text", "\n"), lambda line, i: ~F.array_contains("gone.numbers", i))
+    text = F.when(changed, F.array_join(left, "\n")).otherwise(F.col("docs.text"))
+    out = joined.select("docs.*", F.struct(text.alias("text"), changed.alias("changed")).alias(NEW_TEXT))
+    out = out.where(~F.col(f"{NEW_TEXT}.changed") | F.col(f"{NEW_TEXT}.text").rlike(r"\S"))
     if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return out.select(*documents.columns)
+        length = F.when(F.col(f"{NEW_TEXT}.changed"), F.length(f"{NEW_TEXT}.text")).otherwise(F.col("n_chars"))
+        out = out.withColumn("n_chars", length.cast(documents.schema["n_chars"].dataType))
+    return out.withColumn("text", F.col(f"{NEW_TEXT}.text")).select(*documents.columns)

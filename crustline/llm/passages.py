@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,9 +98,11 @@ def anchor_runs(texts: list[bytes]) -> tuple[bytes, np.ndarray, Runs]:
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[bytes]]]:
     """Blocks of rows as (rows, row of each text, where it begins in the row, texts).
 
-    Texts longer than a block come in parts that overlap by one string less a byte.
+    Texts longer than a block come in parts that overlap by one string less a
+    byte.  Rows without a ``doc_id`` are left out.
     """
-    for rows, texts in text_blocks(batches, BLOCK_BYTES // 2):
+    named = (batch.filter(pc.is_valid(batch.column("doc_id"))) for batch in batches)
+    for rows, texts in text_blocks(named, BLOCK_BYTES // 2):
         step = BLOCK_BYTES - LENGTH
         if sum(map(len, texts)) <= BLOCK_BYTES:
             yield rows, np.arange(len(texts)), np.zeros(len(texts), np.int64), texts
@@ -369,8 +372,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """What remains of every document: bytes, bytes and runs removed, and the SHA-256 of the rest.
 
     ``doc_id`` identifies a document.  Null and empty texts have no bytes and
-    lose none, like texts under 50 bytes.  Other columns are ignored; an empty
-    table gives no rows.
+    lose none, like texts under 50 bytes.  Rows without a ``doc_id`` keep their
+    text and take none from others.  Other columns are ignored; an empty table
+    gives no rows.
     """
     shards = SHARDS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col("doc_id").cast("long"), "text")

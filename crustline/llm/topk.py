@@ -29,7 +29,7 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     x = F.col("embedding").cast("array<double>")
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     terms = F.transform(x, lambda v: F.floor(v * scale).cast("long"))
-    return vectors.where(F.col("embedding").isNotNull() & ~bad).select(F.col("vec_id").cast("long"), terms.alias("terms"))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad).select(F.col("vec_id").cast("long"), terms.alias("terms"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -96,8 +96,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
 
     Both tables have ``vec_id`` and ``embedding``.  A vector is never a result
     of the query with its own id; ties go to the smaller ``vec_id``; all
-    vectors are listed where there are fewer than ``k``.  Null vectors and
-    those with null or non-finite components take no part.  Of vectors of
+    vectors are listed where there are fewer than ``k``.  Null vectors,
+    those without a ``vec_id`` and those with null or non-finite components take
+    no part.  Of vectors of
     different lengths the shorter counts as ending in zeros.  Queries are
     taken in blocks, so that a task holds a bounded number of them.
     """
