@@ -10,6 +10,7 @@ distances in them use Cholesky factors that are computed once.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -36,13 +37,12 @@ def text_statistics(text: bytes) -> list[float]:
     words = text.lower().split()
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     shares = {name: math.sqrt(counts[chosen].sum() / max(1, len(text))) for name, chosen in _CLASSES.items()}
-    distinct = set(words)
-    # One frequent word can make up most of a long text; the first words find it without counting all.
-    commonest = max((words.count(w) for w in set(words[:3])), default=0) / max(1, len(words))
+    uses = Counter(words)
+    commonest = max(uses.values(), default=0) / max(1, len(words))
     return [
         math.log1p(len(words)),
         math.log1p(sum(map(len, words)) / max(1, len(words))),
-        math.log((1 + len(distinct)) / (1 + len(words))),
+        math.log((1 + len(uses)) / (1 + len(words))),
         math.log((1 + text.count(b"\n")) / (1 + len(words))),
         *shares.values(),
         math.sqrt(commonest),

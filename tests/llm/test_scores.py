@@ -69,6 +69,12 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language.identify_languages(odd, *untrained).collect()} == {"und"}
 
 
+def test_commonest_word_is_counted_over_the_whole_text():
+    found = dict(zip(quality.STATISTICS, quality.text_statistics(b"one two three Spam spam spam SPAM four")))
+    assert math.isclose(found["commonest"] ** 2, 4 / 8)
+    assert quality.text_statistics(b"")[-1] == 0
+
+
 def test_quality_separates_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = read_table(spark, folder, "labels").withColumnRenamed("quality", "label")
