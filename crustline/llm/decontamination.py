@@ -9,11 +9,16 @@ of every document and of every item.  Where a sample agrees, the window of the
 item's size around it is compared with the whole item by exact edit distance.
 Repeating walks and samples brings the recall close to one.
 
+Short items leave walks too little room.  They are cut into parts, one more
+than the edits allowed, so that one part at least stands unchanged in every
+copy; items too short for an edit are one part.  This finds all copies.
+
 Items are used in blocks of bounded size, so their number is not limited.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -31,16 +36,25 @@ SAMPLES_PER_WALK = 3
 SAMPLED_STEPS = 5
 # Walks over small blocks of text stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
-# Shorter items say too little to tell a leak from common speech.
-ITEM_WORDS = 8
+# Items from this size on are found by walks, shorter ones by their parts.
+WALK_WORDS = 20
+PART_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Thai and Lao, Tibetan and Burmese, Khmer, Japanese kana, Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
 BLOCK_WORDS = 100_000
 FILTER_BITS = 22
 MATCH_SCHEMA = "doc_id long, item_id long, first_word long, last_word long, edits int"
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each white-space separated word, in lower case."""
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.decode(errors="replace").lower().encode().split())), np.uint64)
+    """A 64-bit hash of each white-space separated word, in lower case.
+
+    In scripts that are written without spaces every character is a word.
+    """
+    lower = text.decode(errors="replace").lower()
+    if not lower.isascii():
+        lower = UNSPACED.sub(r" \1 ", lower)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, lower.encode().split())), np.uint64)
 
 
 def _plan() -> list[tuple[np.uint64, list[list[int]], np.ndarray]]:
@@ -77,6 +91,23 @@ def walk_samples(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield sums[i], used[i] - np.arange(len(words)) + 1
 
 
+def part_hashes(words: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """For each size from one to ``most`` the hashes of so many words in a row, from every word on."""
+    sums = np.zeros(len(words), np.uint64)
+    for size in range(1, most + 1):
+        sums = sums[: max(0, len(words) - size + 1)] * PART_FACTOR + words[size - 1 :]
+        yield sums * PART_FACTOR
+
+
+def sample_table(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Hashes, items and places in them sorted by hash, after a filter of the hashes that occur."""
+    keys, numbers, starts = (np.concatenate(x) for x in zip(*rows))
+    order = np.argsort(keys, kind="stable")
+    present = np.zeros(1 << FILTER_BITS, bool)
+    present[keys >> np.uint64(64 - FILTER_BITS)] = True
+    return present, keys[order], numbers[order], starts[order]
+
+
 def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
     """The least edit distance between ``item`` and any part of ``text``, and the earliest end of such a part.
 
@@ -103,7 +134,7 @@ def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
 
 @dataclass
 class ItemBlock:
-    """The items of one block, with the samples of all their walks in a sorted table."""
+    """The items of one block, with the samples of their walks and their parts in sorted tables."""
 
     share: float
     ids: list[int] = field(default_factory=list)
@@ -111,31 +142,41 @@ class ItemBlock:
 
     def add(self, item_id: int, text: str | None) -> None:
         words = word_hashes((text or "").encode())
-        if len(words) >= ITEM_WORDS:
+        if len(words):
             self.ids.append(item_id)
             self.words.append(words)
 
     def size(self) -> int:
         return sum(map(len, self.words))
 
+    def allowed(self, item: np.ndarray) -> int:
+        return int(self.share * len(item))
+
     def index(self) -> None:
-        tables: list[list[tuple]] = [[] for _ in range(WALKS * SAMPLES_PER_WALK)]
+        walks: list[list[tuple]] = [[] for _ in range(WALKS * SAMPLES_PER_WALK)]
+        parts: dict[int, list[tuple]] = {}
         for number, words in enumerate(self.words):
-            for table, (keys, used) in zip(tables, walk_samples(words)):
+            if len(words) < WALK_WORDS:
+                count = min(self.allowed(words) + 1, len(words))
+                edges = [i * len(words) // count for i in range(count + 1)]
+                hashes = list(part_hashes(words, max(np.diff(edges))))
+                for start, stop in zip(edges, edges[1:]):
+                    key = hashes[stop - start - 1][start : start + 1]
+                    parts.setdefault(stop - start, []).append((key, np.array([number]), np.array([start])))
+                continue
+            for table, (keys, used) in zip(walks, walk_samples(words)):
                 inside = np.flatnonzero(np.arange(len(words)) + used < len(words) + (used == 1))
                 table.append((keys[inside], np.full(len(inside), number), inside))
-        self.tables = []
-        for table in tables:
-            keys, numbers, starts = (np.concatenate(x) for x in zip(*table))
-            order = np.argsort(keys, kind="stable")
-            present = np.zeros(1 << FILTER_BITS, bool)
-            present[keys >> np.uint64(64 - FILTER_BITS)] = True
-            self.tables.append((present, keys[order], numbers[order], starts[order]))
+        self.walks = [sample_table(rows) for rows in walks if rows]
+        self.parts = {size: sample_table(rows) for size, rows in parts.items()}
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Rows (item, word of ``words`` where the item would begin) to compare, each once."""
-        found = []
-        for (present, keys, numbers, starts), (own, _) in zip(self.tables, walk_samples(words)):
+        samples = [(table, own) for table, (own, _) in zip(self.walks, walk_samples(words))] if self.walks else []
+        sizes = enumerate(part_hashes(words, min(max(self.parts, default=0), len(words))), 1)
+        samples += [(self.parts[size], own) for size, own in sizes if size in self.parts]
+        found = [np.zeros((0, 2), np.int64)]
+        for (present, keys, numbers, starts), own in samples:
             place = own >> np.uint64(64 - FILTER_BITS)
             at = np.flatnonzero(present[place])
             low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], side="right")
@@ -154,7 +195,7 @@ class ItemBlock:
         done: dict[tuple[int, int], int] = {}
         for number, begin in self.candidates(words).tolist():
             item = self.words[number]
-            allowed = int(self.share * len(item))
+            allowed = self.allowed(item)
             middle = min(max(begin + len(item) // 2, 0), len(words) - 1)
             text = int(np.searchsorted(ends, middle, side="right"))
             if begin < done.get((text, number), -1):
@@ -191,9 +232,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, share: float =
 
     One row per document, item and passage: ``doc_id``, ``item_id``, first and
     last word of the passage (from 0) and the number of edits.  Words are
-    compared in lower case.  Null and empty texts and items of fewer than
-    eight words match nothing; repeated rows match alike; other columns are
-    ignored.
+    compared in lower case; characters of scripts without spaces count as
+    words.  Items of any length are searched for, so an item of one common
+    word matches wherever that word stands.  Null and empty texts and items
+    match nothing; repeated rows match alike; other columns are ignored.
     """
 
     def find(block: ItemBlock, rows: DataFrame) -> DataFrame:

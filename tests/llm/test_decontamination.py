@@ -42,6 +42,30 @@ def test_planted_items_are_found_and_clean_documents_stay(spark):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id >= 40) == list(range(40, 40 + len(clean)))
 
 
+def test_copies_are_found_at_every_item_length():
+    rng = random.Random(8)
+    for size in range(1, 41):
+        found = 0
+        for _ in range(50):
+            item = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+            copy = list(item)
+            for _ in range(int(0.2 * size)):
+                at = rng.randrange(len(copy))
+                copy[at : at + 1] = rng.choice([[], ["new"], ["new", copy[at]]])
+            block = decontamination.ItemBlock(0.2)
+            block.add(7, " ".join(item))
+            block.index()
+            texts = [sentence(rng, 20), f"{sentence(rng, 9)} {' '.join(copy)} {sentence(rng, 9)}", " ".join(copy)]
+            found += {text for text, *_ in block.matches([t.encode() for t in texts])} == {1, 2}
+        assert found == 50 if size < decontamination.WALK_WORDS else found >= 45, (size, found)
+
+
+def test_items_in_scripts_without_spaces(spark):
+    table = documents(spark, ["他说：今天天气很好，我们去公园。然后走了", "明天会下雨"])
+    rows = decontamination.benchmark_matches(table, items(spark, ["今天天气很好，我们去公园", "วันนี้"])).collect()
+    assert [(r.doc_id, r.item_id, r.edits) for r in rows] == [(0, 0, 0)]
+
+
 def test_no_items_and_no_documents(spark):
     table = documents(spark, ["some text"])
     assert decontamination.benchmark_matches(table, items(spark, [])).count() == 0
