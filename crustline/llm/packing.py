@@ -14,6 +14,7 @@ number among the pieces of its length.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import string
 import zlib
@@ -45,7 +46,6 @@ def word_encoder(tokenizer_json: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -78,10 +78,22 @@ def word_encoder(tokenizer_json: str):
     return encode
 
 
+def lower_words(text: bytes, added: list[bytes]) -> list[bytes]:
+    """The words of a text with ASCII letters in lower case, but for words that would then hold a token of ``added``.
+
+    Added tokens such as ``<|endoftext|>`` are found in the text as it is written.
+    """
+    lower = text.lower()
+    if not any(token in lower for token in added):
+        return lower.split()
+    return [word if any(token in low for token in added) else low for word, low in zip(text.split(), lower.split())]
+
+
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """The pieces of every document: place, length and CRC-32 of the ids."""
     key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     end = np.array([end_id], "<u4").tobytes()
+    added = [token["content"].lower().encode() for token in json.loads(tokenizer_json).get("added_tokens") or []]
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_json)
@@ -90,7 +102,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
         for rows_in, texts in text_blocks(batches):
             # bytes.split() cuts at ASCII white space only, where the tokenizer cuts too.
             # The tokenizer ignores case; lower-casing ASCII first leaves fewer distinct words.
-            words = [(t.lower() if ignores_case else t).split() for t in texts]
+            words = [lower_words(t, added) if ignores_case else t.split() for t in texts]
             memo.learn(words)
             rows = []
             for doc_id, own in zip(rows_in.column("doc_id").to_pylist(), words):

@@ -12,7 +12,7 @@ from crustline.llm import packing
 from tests.llm.data import documents, odd_texts
 
 # Made up to be hard to cut into words.
-ODD_WORDS = ["It's", "don't!!", "x's", "ÉTÉ,", "naïve…", "…", "a1b2", "<|endoftext|>", "x<|endoftext|>.", "日本語。", "İst", "ﬁn.", "_a_", "''t", "ΑΣ"]
+ODD_WORDS = ["It's", "don't!!", "x's", "ÉTÉ,", "naïve…", "…", "a1b2", "<|endoftext|>", "x<|endoftext|>.", "END<|endoftext|>start", "<|EndOfText|>", "<|startoftext|>a", "日本語。", "İst", "ﬁn.", "_a_", "''t", "ΑΣ"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,6 @@ def test_sequences_are_gapless_and_ids_match(spark, tokenizer_json):
     capacity = 128
     rows = packing.pack_documents(documents(spark, texts), tokenizer_json, capacity).collect()
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     expected = {}
     for doc, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -59,5 +58,10 @@ def test_sequences_are_gapless_and_ids_match(spark, tokenizer_json):
         assert at <= capacity
 
 
+def test_special_tokens_in_a_text_keep_their_ids(spark, tokenizer_json):
+    row = packing.pack_documents(documents(spark, ["end<|endoftext|>start"]), tokenizer_json).first()
+    assert (row.length, row.ids_crc32) == (4, zlib.crc32(np.array([806, 49407, 1572, 1], "<u4").tobytes()))
+
+
 def test_empty_table(spark, tokenizer_json):
     assert packing.pack_documents(documents(spark, []), tokenizer_json).count() == 0
