@@ -1,10 +1,13 @@
 """Conversations rebuilt from messages that quote what they answer.
 
 Quoted lines begin with ``>``, one for each level.  A quote without its outer
-level is the quoted message as it was sent, older quotes included.  So the
-hash of that normalised passage leads to the message answered; where the
-sender cut older quotes out, the hash of the first level alone does.  Each
-message then knows its thread and its place in it, and loses its quotes.
+level is the quoted message as it was sent, with as many levels of older
+quotes as the sender kept.  So every quoted passage is looked up by hashes of
+its first level, its first two and so on, among the same hashes of all
+messages, and the deepest one found leads to the message answered.  Where none
+is found, the passage may be a part of a message: it is looked up among all
+runs of as many words.  Each message then knows its thread and its place in
+it, and loses its quotes.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crustline.llm.scratch import Scratch
 
-PARSED_SCHEMA = "message_id long, text string, whole binary, own binary, quoted_whole binary, quoted_own binary"
+PARSED_SCHEMA = "message_id long, text string, cuts array<binary>, quotes array<struct<level: int, hash: binary>>, parts array<struct<level: int, hash: binary>>"
 
 
 def quote_level(line: str) -> tuple[int, str]:
@@ -35,35 +38,71 @@ def passage_hash(lines: list[tuple[int, str]]) -> bytes | None:
     return xxhash.xxh3_128_digest("\n".join(parts).encode()) if parts else None
 
 
-def parse_message(text: str) -> tuple[str, bytes | None, bytes | None, bytes | None, bytes | None]:
-    """The text without quotes, and hashes of the message, its own lines, its quote and the quote's first level.
+def level_hashes(lines: list[tuple[int, str]]) -> list[tuple[int, bytes]]:
+    """For every level that occurs, the hash of the lines up to it."""
+    lines = [x for x in lines if x[1].strip()]
+    return [(top, passage_hash([x for x in lines if x[0] <= top])) for top in sorted({level for level, _ in lines})]
 
-    A line that ends in a colon right before a quote introduces it and goes too.
+
+def parse_message(text: str) -> tuple[str, list[bytes], list[tuple[int, bytes]], list[tuple[int, bytes]]]:
+    """The text without quotes, hashes of the message up to each level, those of what it quotes, and parts.
+
+    Every quoted passage counts by itself, and all of them together.  A part
+    is the number of words on a passage's first level and their hash.  A line
+    that ends in "wrote:" right before a quote introduces it and goes too.
     """
     lines = [quote_level(line) for line in text.split("\n")]
-    introduces = [
-        level == 0 and line.rstrip().endswith("wrote:") and after[0] > 0
-        for (level, line), after in zip(lines, [*lines[1:], (0, "")])
-    ]
+    introduces = [line.rstrip().endswith("wrote:") and after[0] > level for (level, line), after in zip(lines, [*lines[1:], (0, "")])]
     lines = [x for x, skip in zip(lines, introduces) if not skip]
-    own = [x for x in lines if x[0] == 0]
-    quoted = [(level - 1, line) for level, line in lines if level]
-    first = [x for x in quoted if x[0] == 0]
-    return "\n".join(line for _, line in own).strip(), *map(passage_hash, (lines, own, quoted, first))
+    passages: list[list[tuple[int, str]]] = [[]]
+    for level, line in lines:
+        if level:
+            passages[-1].append((level - 1, line))
+        elif line.strip() and passages[-1]:
+            passages.append([])
+    quotes = {x for passage in [*passages, sum(passages, [])] for x in level_hashes(passage)}
+    words = [" ".join(line for level, line in passage if not level).lower().split() for passage in passages]
+    parts = {(len(x), xxhash.xxh3_128_digest(" ".join(x).encode())) for x in words if x}
+    own = "\n".join(line for level, line in lines if not level).strip()
+    return own, [x for _, x in level_hashes(lines)], sorted(quotes), sorted(parts)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(i, *parse_message(t or "")) for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            types = (pa.int64(), pa.string(), *[pa.binary()] * 4)
-            names = ["message_id", "text", "whole", "own", "quoted_whole", "quoted_own"]
+            hashes = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.binary())]))
+            types = (pa.int64(), pa.string(), pa.list_(pa.binary()), hashes, hashes)
+            names = ["message_id", "text", "cuts", "quotes", "parts"]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return messages.select(F.col("message_id").cast("long"), "text").mapInArrow(parse, PARSED_SCHEMA)
 
 
+def word_runs(parsed: DataFrame, sizes: list[int]) -> DataFrame:
+    """``message_id`` and ``hash`` of all runs of these numbers of words in the messages' own texts."""
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for message, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = text.lower().split()
+                for size in sizes:
+                    found = {xxhash.xxh3_128_digest(" ".join(words[i : i + size]).encode()) for i in range(len(words) - size + 1)}
+                    if found:
+                        columns = [pa.array([message] * len(found), pa.int64()), pa.array(list(found), pa.binary())]
+                        yield pa.RecordBatch.from_arrays(columns, ["message_id", "hash"])
+
+    return parsed.select("message_id", "text").mapInArrow(runs, "message_id long, hash binary")
+
+
+def _answered(quoted: DataFrame, offered: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id``: the earlier message with the deepest hash quoted, the latest of several quoted."""
+    firsts = offered.groupBy("hash").agg(F.min("message_id").alias("first"))
+    found = quoted.join(firsts, "hash").where("first < message_id")
+    return found.groupBy("message_id").agg(F.max(F.struct("level", "first")).alias("best")).select("message_id", F.col("best.first").alias("parent_id"))
+
+
 def _positions(parents: DataFrame) -> DataFrame:
     """``message_id``, ``thread_id`` and ``depth`` from messages and the messages they answer.
 
@@ -93,20 +132,19 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ``text``.  Reading a thread by ``depth`` and ``message_id`` gives the
     conversation in order of reply; ``thread_id`` is its first message.  Of
     several equal messages the first is taken as the one quoted, so repeated
-    passages never multiply rows.  Messages that quote nothing known, null and
+    passages never multiply rows.  A message that quotes several answers the one
+    quoted with most levels, then the latest.  Messages that quote nothing known, null and
     empty ones begin threads of their own.  Repeated rows of one
     ``message_id`` are one message; other columns are ignored.
     """
     with Scratch(messages.sparkSession, "quotes") as scratch:
         messages = messages.dropDuplicates(["message_id"])
         parsed = scratch.store(parse_messages(messages))
-        links = parsed.select("message_id", "quoted_whole", "quoted_own")
-        for quote, name in (("quoted_whole", "whole"), ("quoted_own", "own")):
-            firsts = parsed.where(F.col(name).isNotNull()).groupBy(name).agg(F.min("message_id").alias(f"by_{name}"))
-            links = links.join(firsts.withColumnRenamed(name, quote), quote, "left")
-        # A message answers an earlier one.
-        earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_whole", "by_own")]
-        parents = scratch.store(links.select("message_id", F.coalesce(*earlier).alias("parent_id")))
+        found = scratch.store(_answered(parsed.selectExpr("message_id", "inline(quotes)"), parsed.selectExpr("message_id", "explode(cuts) AS hash")))
+        parts = parsed.join(found, "message_id", "left_anti").selectExpr("message_id", "inline(parts)")
+        if sizes := sorted(r.level for r in parts.select("level").distinct().collect()):
+            found = found.unionByName(_answered(parts, word_runs(parsed, sizes)))
+        parents = scratch.store(parsed.select("message_id").join(found, "message_id", "left"))
         roles = messages.select(F.col("message_id").cast("long"), "role")
         rows = parsed.select("message_id", "text").join(parents, "message_id").join(_positions(parents), "message_id").join(roles, "message_id")
         return scratch.result(rows.select("thread_id", "depth", "message_id", "parent_id", "role", "text"))

@@ -31,6 +31,23 @@ def test_threads_are_rebuilt_from_quotes(spark):
     }
 
 
+def test_parts_and_several_passages_find_their_messages(spark):
+    # Made-up mails: quotes of a part, of two messages, and of a text that an older thread has too.
+    mails = [
+        (1, "Yes."),
+        (2, "Shall we meet at noon? The room is free.\nBring the plans."),
+        (3, "Yes.\nOn Monday, a wrote:\n> Shall we meet at noon? The room is free.\n> Bring the plans."),
+        (4, "Fine.\n> Yes.\n> On Monday, a wrote:\n>> Shall we meet at noon? The room is free.\n>> Bring the plans."),
+        (5, "Which room?\n> The room is free."),
+        (6, "> Which room?\nThe large one.\n> Fine.\nGood."),
+        (7, "> bring the\nWhich?\n> plans nobody made\nNone."),
+    ]
+    rows = quotes.link_quotes(spark.createDataFrame([(i, "a", t) for i, t in mails], "message_id long, role string, text string")).collect()
+    assert {r.message_id: (r.thread_id, r.parent_id) for r in rows} == {
+        1: (1, None), 2: (2, None), 3: (2, 2), 4: (2, 3), 5: (2, 2), 6: (2, 5), 7: (2, 2),
+    }
+
+
 def test_long_thread_keeps_its_order(spark):
     # A made-up thread of 70 mails, each quoting the one before.
     mails = [(i, "a", f"mail {i}" + (f"\n> mail {i - 1}" if i else "")) for i in range(70)]
