@@ -2,10 +2,10 @@
 
 Components are terms, and the column of a component over all vectors is its
 posting list.  The most a term can add to a score is known from the highest and
-lowest value in its list.  Once ten results are known, terms whose bounds
-together cannot lift a vector over the tenth score are non-essential: the
-essential lists are traversed for all vectors, the others are probed, from the
-highest bound down, only for vectors that can still get there.  Every
+lowest value in its list.  Once ten results are known, the quarter of the terms
+with the widest bounds is essential: their lists are traversed for all vectors.
+The others are probed, from the widest bounds down, only for vectors that the
+bounds of the terms left can still lift over the tenth score.  Every
 partition finds its own best vectors; the lists are merged at the end.
 """
 
