@@ -193,22 +193,24 @@ def train(examples: list[tuple[str, str]], hidden: int = 16, steps: int = 500, b
 
 
 def _labeller(languages: list[str], weights: dict):
-    """A function from a block of texts to its languages and scores."""
+    """A function from a block of texts to its languages and scores; made inside the task that uses it."""
     key = hashlib.sha256(pickle.dumps((languages, weights))).hexdigest()
 
-    def evidence(words: list[bytes]) -> Iterator[np.ndarray]:
+    def evidence(words: list[bytes]) -> Iterator[bytes]:
         for at in range(0, len(words), 50_000):
-            yield from word_evidence(weights, words[at : at + 50_000])
+            yield from (row.tobytes() for row in word_evidence(weights, words[at : at + 50_000]))
+
+    memo = worker_memo(key, evidence)
 
     def label(texts: list[bytes]) -> tuple[list[str], list[float]]:
         if not languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        memo = worker_memo(key, evidence)
         words = [t.decode(errors="replace").lower().encode().split() for t in texts]
         memo.learn(words)
         names, scores = [], []
         for own in words:
-            total = np.sum(list(map(memo.__getitem__, own)), axis=0, dtype=float) if own else np.zeros(1)
+            found = np.frombuffer(b"".join(map(memo.__getitem__, own)), np.float32)
+            total = found.reshape(-1, len(languages) + 1).sum(axis=0, dtype=float)
             letters = total[-1]
             best = int(np.argmax(total[:-1])) if letters else -1
             names.append(languages[best] if best >= 0 else UNDETERMINED)
@@ -226,9 +228,9 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: dict
     first language in alphabetical order.  Repeated rows stay repeated; other
     columns are ignored.
     """
-    label = _labeller(languages, weights)
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _labeller(languages, weights)
         for rows, texts in text_blocks(batches):
             names, scores = label(texts)
             columns = [rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
@@ -239,9 +241,9 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: dict
 
 def with_known_language(documents: DataFrame, languages: list[str], weights: dict) -> DataFrame:
     """The rows of ``documents``, all columns, whose language can be told; ``und`` texts go."""
-    label = _labeller(languages, weights)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _labeller(languages, weights)
         for rows, texts in text_blocks(batches):
             yield rows.filter(pa.array([name != UNDETERMINED for name in label(texts)[0]]))
 
