@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crustline.llm import decontamination, language, lines, packing, passages, quality, simhash, tokens, topk
+from crustline.llm import decontamination, language, lines, packing, passages, quality, rules, simhash, tokens, topk
 from crustline.llm.scratch import Scratch
 from crustline.tables import read_table
 
@@ -89,3 +89,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best other vectors for every hundredth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return topk.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What quality rules say of every document, learned from labelled documents that are not held out."""
+    with Scratch(spark, "quality-rules") as scratch:
+        counts = scratch.store(rules.text_counts(read_table(spark, folder, "documents")))
+        labels = read_table(spark, folder, "labels").where(F.col("quality").isin(0, 1))
+        labels = labels.select(F.col("doc_id").cast("long"), (F.col("quality") == 0).alias("bad")).where(~held_out())
+        learned = rules.learn_rules(counts.where(~rules.base_failed()).join(labels, "doc_id"))
+        columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+        return scratch.result(rules.judged(counts, learned).select(*columns))
