@@ -49,6 +49,13 @@ def day_of_week(date_text: Column | str) -> Column:
     return F.dayofweek(sale_date(date_text))
 
 
+def local_seconds(instant: Column | str) -> Column:
+    """Seconds from 1970 to a local date-time, every day having 24 hours, whatever the session's time zone."""
+    c = _col(instant)
+    of_day = F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.unix_date(c.cast("date")).cast("long") * 86400 + of_day
+
+
 def order_instant(date_text: Column | str, time_text: Column | str) -> Column:
     """Date and time read together as a local date-time (TIMESTAMP_NTZ), NULL unless both are strict."""
     d = _col(date_text)

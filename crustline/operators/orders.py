@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crustline.functions import sql_fragments as sqlf
-from crustline.functions.dates import order_instant
+from crustline.functions.dates import local_seconds, order_instant
 from crustline.functions.sales import line_revenue, sales_lines
 from crustline.operators.calendar import dated_lines
 from crustline.session import stored
@@ -63,7 +63,7 @@ def repeat_order_pairs(sales: DataFrame, days: int = 7) -> DataFrame:
     over as many groups as it has periods.
     """
     width = days * 24 * 3600
-    at = F.unix_timestamp(order_instant("order_date", "order_time").cast("timestamp")).alias("at")
+    at = local_seconds(order_instant("order_date", "order_time")).alias("at")
     lines = sales_lines(sales).where(F.col("order_id").isNotNull() & F.col("pizza_name").isNotNull())
     orders = lines.select("order_id", "pizza_name", at).where(F.col("at").isNotNull())
     orders = orders.groupBy("order_id", "pizza_name").agg(F.min("at").alias("at"))

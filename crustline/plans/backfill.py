@@ -31,7 +31,7 @@ def dated_enriched_sales(sales: DataFrame, categories: DataFrame, ingredients: D
 
 def _add_layer(rows: DataFrame, dataset: str, period: str) -> None:
     spread = rows.hint("rebalance", "sale_date").sortWithinPartitions("sale_date")
-    store.publish_version(spread, dataset, f"~{period}~")
+    store.publish(spread, dataset, mark=f"~{period}~")
 
 
 def build(rows: DataFrame, dataset: str) -> None:
@@ -52,7 +52,7 @@ def read(spark: SparkSession, dataset: str) -> DataFrame:
     """The present rows: of every layer those whose date no later layer replaces."""
     layers, replaced = [], []
     for name in reversed(store.committed_versions(spark, dataset)):
-        rows = spark.read.parquet(f"{dataset}/{name}")
+        rows = spark.read.parquet(store.version_path(dataset, name))
         for start, end in replaced:
             day = F.col("sale_date")
             rows = rows.where(day.isNull() | (day < F.lit(start).cast("date")) | (day > F.lit(end).cast("date")))

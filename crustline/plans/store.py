@@ -1,14 +1,16 @@
 """Parquet datasets that are replaced as a whole.
 
-``publish`` keeps the present rows of a dataset at ``<dataset>/current``, where
-any Parquet reader finds them and nothing else.  New rows take that place only
-once Spark's committer has marked them complete with ``_SUCCESS``, so a run
-stopped midway leaves the previous rows, and a rerun simply publishes again.
-Replaced folders are kept, hidden, for readers and for going back; a storage
-lifecycle rule on ``_replaced=*`` decides how long.
-
-Streams publish versions instead (``publish_version``), each named by the
-micro-batch that made it; the newest complete one counts.
+Every publication writes a version of its own, ``<dataset>/_versions/<name>``,
+and nothing is moved or changed afterwards.  Spark's committer ends it with the
+marker ``_SUCCESS``.  Creating that one small file is the commit: the newest
+version that has it is the dataset.  So a run stopped at any point leaves the
+previous rows in place, and a DataFrame read before a replacement keeps its
+files.  The folder of versions is hidden from Parquet readers, which therefore
+never mix versions; ``current_version`` names the path to read.  Old versions
+are kept for readers and for going back, until a lifecycle rule of the storage
+removes them.
+
+Streams put the micro-batch that made a version into its name.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
-_SUCCESS = "_SUCCESS"
-CURRENT = "current"
+_VERSIONS = "_versions"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,54 +48,27 @@ def new_version_name() -> str:
     return f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def version_path(dataset: str, name: str) -> str:
+    return f"{dataset.rstrip('/')}/{_VERSIONS}/{name}"
+
+
 def committed_versions(spark: SparkSession, dataset: str) -> list[str]:
-    names = sorted(n for n in list_children(spark, dataset) if n.startswith(_VERSION_PREFIX))
-    return [n for n in names if path_exists(spark, f"{dataset}/{n}/{_SUCCESS}")]
+    """Names of the complete versions of ``dataset``, oldest first."""
+    names = sorted(n for n in list_children(spark, version_path(dataset, "")) if n.startswith(_VERSION_PREFIX))
+    return [n for n in names if path_exists(spark, version_path(dataset, f"{n}/_SUCCESS"))]
 
 
 def current_version(spark: SparkSession, dataset: str) -> str | None:
     """Full path of the rows that ``dataset`` holds now, or None."""
-    dataset = dataset.rstrip("/")
     versions = committed_versions(spark, dataset)
-    if versions:
-        return f"{dataset}/{versions[-1]}"
-    if path_exists(spark, f"{dataset}/{CURRENT}/{_SUCCESS}"):
-        return f"{dataset}/{CURRENT}"
-    # A swap was interrupted: the newest complete folder counts.
-    names = sorted((n for n in list_children(spark, dataset) if n.startswith("_")), key=lambda n: n.split("=")[-1])
-    complete = [n for n in names if path_exists(spark, f"{dataset}/{n}/{_SUCCESS}")]
-    return f"{dataset}/{complete[-1]}" if complete else None
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, path = _fs(spark, source)
-    if not fs.rename(path, _fs(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
-def publish(df: DataFrame, dataset: str, partition_by: list[str] | None = None) -> str:
-    """Replace the rows of ``dataset`` by ``df`` and return their path, ``<dataset>/current``.
-
-    The rows are written beside the present ones and take their place only
-    when complete, by two renames.  The folder replaced stays as
-    ``_replaced=...``, which readers of the dataset do not see.
-    """
-    dataset, name = dataset.rstrip("/"), new_version_name().removeprefix(_VERSION_PREFIX)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{dataset}/_new={name}")
-    spark, current = df.sparkSession, f"{dataset}/{CURRENT}"
-    if path_exists(spark, current):
-        _rename(spark, current, f"{dataset}/_replaced={name}")
-    _rename(spark, f"{dataset}/_new={name}", current)
-    return current
-
-
-def publish_version(df: DataFrame, dataset: str, mark: str) -> str:
-    """Write ``df`` as the newest version of a versioned dataset, with ``mark`` in its name."""
-    target = f"{dataset.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}{mark}{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+    return version_path(dataset, versions[-1]) if versions else None
+
+
+def publish(df: DataFrame, dataset: str, partition_by: list[str] | None = None, mark: str = "-") -> str:
+    """Replace the rows of ``dataset`` by ``df`` and return the path of the new version, with ``mark`` in its name."""
+    # Millisecond clock first, so names sort in publication order.
+    target = version_path(dataset, f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}{mark}{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
     return target
 
 

@@ -130,7 +130,7 @@ def _complete(df: DataFrame, target: str, checkpoint: str, trigger: dict | None)
     def publish(batch: DataFrame, batch_id: int) -> None:
         mark = _commit_mark(batch.sparkSession, checkpoint, batch_id)
         if not any(mark in v for v in store.committed_versions(batch.sparkSession, target)):
-            store.publish_version(batch, target, mark)
+            store.publish(batch, target, mark=mark)
 
     return _each_batch(df, publish, checkpoint, trigger, "complete")
 
@@ -236,7 +236,7 @@ def latest_lines_upsert(
         if not touched:
             return
         manifest = (
-            spark.read.parquet(f"{_manifests(target)}/{versions[-1]}")
+            spark.read.parquet(store.version_path(_manifests(target), versions[-1]))
             if versions
             else spark.createDataFrame([], _MANIFEST_SCHEMA)
         )
@@ -248,7 +248,7 @@ def latest_lines_upsert(
         # Rows of one range meet in few tasks, so that each range is few files.
         merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(data)
         entries = spark.createDataFrame([(b, f"{data}/bucket={b}") for b in touched], _MANIFEST_SCHEMA)
-        store.publish_version(manifest.where(~in_touched).unionByName(entries), _manifests(target), mark)
+        store.publish(manifest.where(~in_touched).unionByName(entries), _manifests(target), mark=mark)
 
     return _each_batch(stream, merge, checkpoint, trigger)
 
@@ -258,7 +258,7 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     versions = store.committed_versions(spark, _manifests(target))
     if not versions:
         return spark.createDataFrame([], SALES_SCHEMA)
-    paths = [r["path"] for r in spark.read.parquet(f"{_manifests(target)}/{versions[-1]}").collect()]
+    paths = [r["path"] for r in spark.read.parquet(store.version_path(_manifests(target), versions[-1])).collect()]
     return spark.read.parquet(*paths).select(*SALES_COLUMNS) if paths else spark.createDataFrame([], SALES_SCHEMA)
 
 

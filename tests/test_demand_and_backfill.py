@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.sql_fragments import fill
 from crustline.operators import demand
-from crustline.plans import backfill, catalog, jobs
+from crustline.plans import backfill, catalog, jobs, store
 from crustline.sources.result import SourceResult
 from crustline.tables import INGREDIENTS, SALES, read_table
 from tests import fixtures as fx
@@ -65,4 +65,4 @@ def test_ingest_job_goes_on_without_a_source(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
     shown = jobs.ingest_job(spark, loaders, root).collect()
     assert sorted((r.source, r.position) for r in shown) == [("ingredients", 1), ("ingredients", 2)] + [("sales", i) for i in range(1, 6)]
-    assert spark.read.parquet(f"{root}/staged_sales/current").count() == 10
+    assert store.read_current(spark, f"{root}/staged_sales").count() == 10

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from crustline.operators import enrich, questions, revenue
+from crustline.operators import enrich, orders, questions, revenue
 from tests import fixtures as fx
 
 
@@ -82,3 +82,15 @@ def test_line_price_basis_and_all_matches(spark):
     assert rows[2] == 10.0
     both = questions.ingredients_at_instant(fx.sales(spark), fx.ingredients(spark), "2020-03-01", "12:00:00", all_matches=True)
     assert sorted((r["order_id"], tuple(r["ingredients"])) for r in both.collect()) == [(2, ("p", "q")), (3, ())]
+
+
+def test_repeat_orders_ignore_clock_changes(spark):
+    """Seven days and 30 minutes apart by the clock, with a clock change between them, is not within a week."""
+    rows = [(i, date, time, "a", 1, 1.0, "f", fx.RECEIVED) for i, (date, time) in enumerate([("2024-03-09", "12:00:00"), ("2024-03-16", "12:30:00"), ("2024-03-23", "12:30:00")])]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [tuple(r) for r in orders.repeat_order_pairs(fx.sales(spark, rows)).collect()] == [("a", 3, 1, 1 / 3)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from crustline.operators.calendar import daily_revenue
 from crustline.plans import incremental, jobs, store
 from crustline.sources.result import SourceResult
 from tests import fixtures as fx
@@ -33,19 +34,31 @@ def test_transform_job_rerun_gives_identical_datasets(spark):
     snapshot = sorted(map(str, store.read_current(spark, f"{root}/enriched_sales").collect()))
     jobs.transform_job(spark, *_sources(spark), root)
     assert sorted(map(str, store.read_current(spark, f"{root}/enriched_sales").collect())) == snapshot
-    # Any Parquet reader sees the rows of the last run alone.
-    assert sorted(map(str, spark.read.parquet(f"{root}/enriched_sales/current").collect())) == snapshot
 
 
-def test_stopped_write_or_swap_leaves_complete_rows(spark):
-    root = tempfile.mkdtemp(prefix="store-")
-    store.publish(spark.range(3), f"{root}/ds")
-    os.makedirs(f"{root}/ds/_new=999999999999999-partial")
-    assert store.read_current(spark, f"{root}/ds").count() == 3
-    os.rename(f"{root}/ds/current", f"{root}/ds/_replaced=000000000000009-x")
-    assert store.read_current(spark, f"{root}/ds").count() == 3
-    store.publish(spark.range(4), f"{root}/ds")
-    assert store.read_current(spark, f"{root}/ds").count() == 4
+def test_open_readers_keep_their_rows_when_a_dataset_is_replaced(spark):
+    dataset = tempfile.mkdtemp(prefix="store-") + "/ds"
+    before = store.publish_and_read(spark.range(3), dataset)
+    after = store.publish_and_read(spark.range(10, 14), dataset)
+    assert sorted(r.id for r in before.collect()) == [0, 1, 2]
+    assert sorted(r.id for r in after.collect()) == [10, 11, 12, 13]
+    # A dataset can be replaced by rows made from itself.
+    store.publish(store.read_current(spark, dataset).where("id > 11"), dataset)
+    assert sorted(r.id for r in store.read_current(spark, dataset).collect()) == [12, 13]
+
+
+def test_a_stop_at_any_point_leaves_one_current_version(spark):
+    dataset = tempfile.mkdtemp(prefix="store-") + "/ds"
+    assert store.current_version(spark, dataset) is None
+    first = store.publish(spark.range(3), dataset)
+    second = store.publish(spark.range(4), dataset)
+    files = sorted(f for f in os.listdir(second) if not f.startswith("."))
+    assert files[0] == "_SUCCESS" and len(files) > 1
+    # Without its marker, the state until Spark's last step, the new version does not count.
+    os.rename(f"{second}/_SUCCESS", f"{second}/_other")
+    assert store.current_version(spark, dataset) == first and store.read_current(spark, dataset).count() == 3
+    os.rename(f"{second}/_other", f"{second}/_SUCCESS")
+    assert store.current_version(spark, dataset) == second
 
 
 def test_incremental_ingest_stages_each_file_once(spark):
@@ -65,8 +78,6 @@ def test_incremental_ingest_stages_each_file_once(spark):
 
 
 def test_daily_refresh_equals_full_recompute(spark):
-    from crustline.operators.calendar import daily_revenue
-
     rows = [(r[0], r[1], r[2], r[3], r[4], r[5], f"f{i % 3}.csv", r[7]) for i, r in enumerate(fx.SALES_ROWS)]
     sales = fx.sales(spark, rows)
     root = tempfile.mkdtemp(prefix="refresh-")
@@ -74,3 +85,13 @@ def test_daily_refresh_equals_full_recompute(spark):
     summary = incremental.refresh_until_current(spark, sales, root, 1)
     assert sorted(map(str, summary.collect())) == sorted(map(str, daily_revenue(sales).collect()))
     assert not incremental.refresh_daily_revenue(spark, sales, root, 1)
+
+
+def test_rows_without_a_file_name_are_one_delivery(spark):
+    rows = [(*r[:6], None if r[0] % 3 == 0 else "f1.csv", r[7]) for r in fx.SALES_ROWS]
+    sales, root = fx.sales(spark, rows), tempfile.mkdtemp(prefix="null-file-")
+    assert incremental.ingest_new_files(spark, sales, f"{root}/staged", 1) == 2
+    assert incremental.ingest_new_files(spark, sales, f"{root}/staged", 2) == 0
+    assert incremental.read_staged(spark, f"{root}/staged", None).count() == len(rows)
+    summary = incremental.refresh_until_current(spark, sales, f"{root}/summary", 1)
+    assert sorted(map(str, summary.collect())) == sorted(map(str, daily_revenue(sales).collect()))

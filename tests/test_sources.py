@@ -1,11 +1,12 @@
 """Readers: CSV typing and headers, JSON arrays, JDBC tables, missing and broken inputs."""
 
+import gzip
 import os
 import tempfile
 import uuid
 
 from crustline.sources import jdbc
-from crustline.sources.csv import read_sales_csv
+from crustline.sources.csv import csv_headers, read_sales_csv
 from crustline.sources.json import read_ingredients_json
 from crustline.sources.parquet import read_sales_history
 from crustline.sources.result import source_status
@@ -116,3 +117,19 @@ def test_command_line_lists_reports():
 
     names = reports()
     assert "daily_revenue" in names and "category_ranking" in names and "_t" not in names
+
+
+def test_headers_are_read_from_every_file(spark):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    os.makedirs(f"{folder}/day 1")
+    good = "order_id,order_date,order_time,pizza_name,quantity,price"
+    files = {"a.csv": f"{good}\n1,2,3,4,5,6\n", "day 1/b.csv": "order_id,note\r\n", "empty.csv": ""}
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.write(text)
+    with gzip.open(f"{folder}/c.csv.gz", "wt") as out:
+        out.write(f"{good}\n1,2,3,4,5,6\n")
+    found = {r.file_name.rsplit("/", 1)[-1]: r.line for r in csv_headers(spark, folder).collect()}
+    assert found == {"a.csv": good, "b.csv": "order_id,note", "c.csv.gz": good}
+    warnings = read_sales_csv(spark, folder).warnings
+    assert any("note" in w for w in warnings) and all("b.csv" in w for w in warnings)
