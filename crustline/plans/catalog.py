@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from crustline import tables as tb
 from crustline.functions import sql_fragments as sqlf
-from crustline.operators import calendar, curate, demand, enrich, orders, prices, quality, questions, revenue, sketches, versions
+from crustline.operators import calendar, curate, demand, enrich, orders, prices, quality, questions, revenue, sketches, timeline, versions
 from crustline.operators import ingredients as ingredient_ops
 from crustline.operators import models
 from crustline.plans import backfill, incremental, jobs, store
@@ -493,9 +493,6 @@ def correction_rate_by_pizza(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- building blocks of the jobs, as reports of their own ---------------------
 
-REPARTITION_WIDTH = 4
-
-
 def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows with a positive quantity (repeated rows kept)."""
     from crustline.functions.sales import sales_lines
@@ -519,8 +516,9 @@ def join_ingredients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repartition_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched lines computed after a round-robin spread into a fixed number of partitions."""
-    return enrich.enrich_sales(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder), repartition=REPARTITION_WIDTH)
+    """The enriched lines computed after a round-robin spread over all cores of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return enrich.enrich_sales(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder), repartition=cores)
 
 
 _SALES_COLS = "s.order_id, s.order_date, s.order_time, s.quantity, s.price, s.source_file, s.received_at"
@@ -531,3 +529,25 @@ JOIN_CATEGORIES_SQL = f"""SELECT s.pizza_name, {_SALES_COLS}, c.category
 FROM pizza_sales s LEFT JOIN pizza_categories c ON s.pizza_name = c.pizza_name"""
 JOIN_INGREDIENTS_SQL = f"""SELECT s.pizza_name, {_SALES_COLS}, i.ingredients
 FROM pizza_sales s LEFT JOIN pizza_ingredients i ON s.pizza_name = i.pizza_name"""
+
+
+# --- sales over time -----------------------------------------------------------
+
+RUSH_GAP_SECONDS = 30 * 60
+RUSH_ORDERS = 3
+
+
+def line_version_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.line_version_intervals(_sales(spark, folder))
+
+
+def history_price_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.history_price_at_sale(_sales(spark, folder), _t(spark, folder, tb.HISTORY))
+
+
+def price_index_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_index_by_month(_sales(spark, folder))
+
+
+def sales_rushes(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.sales_rushes(_sales(spark, folder), RUSH_GAP_SECONDS, RUSH_ORDERS)
