@@ -14,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crustline.functions.dates import sale_date
 from crustline.functions.sales import line_revenue, sales_lines
 from crustline.operators.calendar import dated_lines
 from crustline.operators.enrich import with_categories
 
 
+COPY_RANGE = 4096
+
+
 def approx_distinct_orders_by_day(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-NULL order_id per sale_date (relative error about 1/sqrt(2^k))."""
     per = (
@@ -52,6 +56,34 @@ def approx_order_value_quantiles(
     )
 
 
+def daily_order_values(sales: DataFrame, k: int = 1000) -> DataFrame:
+    """Per order date the number of orders and a KLL sketch of their values, a few kilobytes a day.
+
+    An order's date is its earliest strict one.  Sketches of any days can be
+    merged without loss; with ``k`` = 1000 the rank of a quantile is off by about
+    a third of a percent of the orders.
+    """
+    dates = sales_lines(sales).groupBy("order_id").agg(F.min(sale_date("order_date")).alias("sale_date")).where("sale_date IS NOT NULL")
+    dated = order_values(sales).join(dates, "order_id")
+    return dated.groupBy("sale_date").agg(F.count(F.lit(1)).alias("orders"), F.kll_sketch_agg_double("value", k).alias("sketch"))
+
+
+def order_value_quantiles_by_period(daily: DataFrame, periods: list[tuple[str, str]], levels: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Quantiles of order value in each period, both days included, from ``daily_order_values`` alone.
+
+    Periods may overlap.  One without orders has NULL values.
+    """
+    wanted = daily.sparkSession.createDataFrame([*dict.fromkeys(periods)], "start_date string, end_date string")
+    wanted = wanted.select(*[F.col(c).cast("date").alias(c) for c in wanted.columns])
+    days = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    wanted = wanted.select("*", F.explode_outer(days).alias("sale_date"))
+    merged = wanted.join(daily, "sale_date", "left").groupBy("start_date", "end_date")
+    merged = merged.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    values = [F.when(F.col("orders") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q))) for q in levels]
+    rows = F.inline(F.array(*[F.struct(F.lit(q).alias("quantile"), "orders", v.alias("value")) for q, v in zip(levels, values)]))
+    return merged.select("start_date", "end_date", rows)
+
+
 def approx_top_pizzas(sales: DataFrame, k: int = 10, max_items_tracked: int = 10000) -> DataFrame:
     """The ``k`` most frequent exact names among sales lines, with estimated line counts."""
     named = sales_lines(sales).where(F.col("pizza_name").isNotNull())
@@ -73,7 +105,11 @@ def stratified_sample_by_category(sales: DataFrame, categories: DataFrame, fract
         raise ValueError("fraction must be in [0, 1]")
     columns = ["order_id", "pizza_name", "order_date", "quantity", "price", "category"]
     counted = with_categories(sales_lines(sales), categories).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    joined = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    # Copies are numbered range by range, so that no value grows with their number.
+    ranges = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_RANGE))
+    joined = counted.withColumn("_range", F.explode(ranges)).withColumn("_range", F.col("_range") * COPY_RANGE)
+    numbers = F.sequence(F.col("_range") + 1, F.least(F.col("_range") + COPY_RANGE, "_copies"))
+    joined = joined.withColumn("_copy", F.explode(numbers.cast("array<int>")))
     # A hash skips NULLs; the mask of NULLs keeps (NULL, x) and (x, NULL) apart.
     nulls = F.concat(*[F.col(c).isNull().cast("string") for c in columns])
     bits = F.xxhash64(F.lit(seed), "_copy", nulls, *columns)

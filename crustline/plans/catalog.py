@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from crustline import tables as tb
 from crustline.functions import sql_fragments as sqlf
-from crustline.operators import calendar, curate, demand, enrich, orders, prices, quality, questions, revenue, sketches, timeline, versions
+from crustline.operators import calendar, curate, demand, enrich, levels, matching, orders, prices, quality, questions, recommend, revenue
+from crustline.operators import sketches, timeline, versions
 from crustline.operators import ingredients as ingredient_ops
 from crustline.operators import models
 from crustline.plans import backfill, incremental, jobs, store
@@ -551,3 +552,29 @@ def price_index_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_rushes(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.sales_rushes(_sales(spark, folder), RUSH_GAP_SECONDS, RUSH_ORDERS)
+
+
+NAME_EDITS = 3
+RECOMMENDED_FROM = "2024-07-01"
+LEVEL_PERIOD = ("2023-01-01", "2024-12-31")
+LEVEL_DAYS = 14
+LEVEL_PENALTY = 15.0
+VALUE_PERIODS = [("2023-01-01", "2023-12-31"), ("2024-01-01", "2024-12-31"), ("2024-03-01", "2024-03-31"), ("2023-12-24", "2024-01-06")]
+
+
+def unknown_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.unknown_name_matches(_sales(spark, folder), _cats(spark, folder), _ings(spark, folder), NAME_EDITS)
+
+
+def basket_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.basket_recommendations(_sales(spark, folder), RECOMMENDED_FROM)
+
+
+def revenue_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.revenue_change_points(_sales(spark, folder), *LEVEL_PERIOD, LEVEL_DAYS, LEVEL_PENALTY)
+
+
+def order_value_quantiles_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles for some periods from the daily summaries, published as ``daily_order_values``."""
+    daily = store.publish_and_read(sketches.daily_order_values(_sales(spark, folder)), _dataset(spark, "daily_order_values"))
+    return sketches.order_value_quantiles_by_period(daily, VALUE_PERIODS)
