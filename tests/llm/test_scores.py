@@ -101,3 +101,14 @@ def test_top_k_matches_all_scores(spark):
         own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         assert own == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
     assert len(found) == 80
+
+
+def test_top_k_counts_repeated_rows_once(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in v], 1.0) for i, v in enumerate(rng.normal(size=(40, 5)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score double")
+    wanted = topk.exact_top_k(vectors, vectors.where("vec_id < 3")).collect()
+    repeated = vectors.unionByName(vectors).unionByName(vectors.where("vec_id % 2 = 0")).repartition(3)
+    found = topk.exact_top_k(repeated, repeated.where("vec_id < 3")).collect()
+    assert sorted(found) == sorted(wanted) and len(found) == 30
+    assert topk.exact_top_k(vectors.limit(0), vectors).count() == topk.exact_top_k(vectors, vectors.limit(0)).count() == 0
