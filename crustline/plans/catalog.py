@@ -20,7 +20,7 @@ from crustline.operators import calendar, curate, demand, enrich, levels, matchi
 from crustline.operators import sketches, timeline, versions
 from crustline.operators import ingredients as ingredient_ops
 from crustline.operators import models
-from crustline.plans import backfill, incremental, jobs, store
+from crustline.plans import backfill, closing, corrected, deliveries, incremental, jobs, store
 from crustline.session import new_run_dir, output_root
 from crustline.sources.parquet import read_sales_history
 from crustline.sources.result import SourceResult, counted
@@ -578,3 +578,25 @@ def order_value_quantiles_by_period(spark: SparkSession, folder: str) -> DataFra
     """Quantiles for some periods from the daily summaries, published as ``daily_order_values``."""
     daily = store.publish_and_read(sketches.daily_order_values(_sales(spark, folder)), _dataset(spark, "daily_order_values"))
     return sketches.order_value_quantiles_by_period(daily, VALUE_PERIODS)
+
+
+CLOSE_DAYS = 10
+CLOSED_MONTHS = ("2024-06", "2024-12")
+SCREENED_AGAINST, SCREEN_FACTOR, MOST_BAD = 14, 5.0, 0.25
+
+
+def monthly_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the months up to mid-year, then those up to the end of the year; returns the ledger."""
+    ledger = new_run_dir(spark, "ledger")
+    for month in CLOSED_MONTHS:
+        closing.close_months(_sales(spark, folder), ledger, CLOSE_DAYS, month)
+    return closing.read_ledger(spark, ledger)
+
+
+def screen_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.screen_deliveries(_sales(spark, folder), output_root(spark), SCREENED_AGAINST, SCREEN_FACTOR, MOST_BAD)
+
+
+def corrected_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the deliveries batch by batch; returns the corrected report."""
+    return corrected.refresh_until_current(_sales(spark, folder), _cats(spark, folder), new_run_dir(spark, "corrected_revenue"), REFRESH_BATCH_FILES)
