@@ -1,3 +1,5 @@
+import random
+
 from crustline.llm import quotes
 
 
@@ -48,6 +50,27 @@ def test_parts_and_several_passages_find_their_messages(spark):
     }
 
 
+def test_equal_openings_stay_apart(spark):
+    # Made-up mails: two conversations that open alike, an answer that fits both, and rows without a number.
+    mails = [(1, "Hi"), (2, "Hello A\n> Hi"), (3, "Hi"), (4, "Hello B\n> Hi"), (5, "How are you?\n> Hello A\n>> Hi"), (None, "Hi"), (None, "Lost\n> Hi")]
+    rows = quotes.link_quotes(spark.createDataFrame([(i, "a", t) for i, t in mails], "message_id long, role string, text string")).collect()
+    assert {r.message_id: (r.thread_id, r.parent_id, r.n_candidates) for r in rows if r.message_id} == {
+        1: (1, None, 0), 2: (1, 1, 1), 3: (3, None, 0), 4: (3, 3, 2), 5: (1, 2, 1),
+    }
+    assert sorted((r.text, r.thread_id, r.depth) for r in rows if r.message_id is None) == [("Hi", None, 0), ("Lost", None, 0)]
+
+
+def test_shared_passages_match_a_plain_search(spark):
+    # Made-up mails that say and quote few different things, so that most quotes fit many messages.
+    rng = random.Random(3)
+    said = [rng.choice(["yes", "no", "perhaps", "at noon"]) for _ in range(600)]
+    quoted = [rng.choice([None, "yes", "no", "perhaps", "at noon", "never said"]) for _ in said]
+    mails = [(i, "a", text + (f"\n> {quote}" if quote else "")) for i, (text, quote) in enumerate(zip(said, quoted))]
+    rows = quotes.link_quotes(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()
+    fits = [[j for j in range(i) if said[j] == quote] for i, quote in enumerate(quoted)]
+    assert {r.message_id: (r.parent_id, r.n_candidates) for r in rows} == {i: (max(x, default=None), len(x)) for i, x in enumerate(fits)}
+
+
 def test_long_thread_keeps_its_order(spark):
     # A made-up thread of 70 mails, each quoting the one before.
     mails = [(i, "a", f"mail {i}" + (f"\n> mail {i - 1}" if i else "")) for i in range(70)]
