@@ -39,6 +39,7 @@ SORT_BYTES = 1 << 22
 # Two words of eight bytes differ by less than 256^n if all but their last n bytes are equal.
 BYTE_LIMITS = np.array([1 << 8 * n for n in range(8)], np.uint64)
 CUT_SCHEMA = "shard int, docs binary, starts binary, sizes binary, text binary"
+CODEC = pa.Codec("zstd", compression_level=3)  # packs text closer than the codec that Spark shuffles with
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -142,6 +143,23 @@ def _joined(rows: list[dict], name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(r[name] for r in rows), kind)
 
 
+def pack_cuts(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes) -> tuple[bytes, bytes, bytes, bytes]:
+    """Some cuts of a shard as they are shuffled: documents, starts and text compressed, sizes as single bytes."""
+    # A text has under 2^31 bytes, so a start fits in four.
+    columns = (docs.tobytes(), starts.astype(np.uint32).tobytes(), text)
+    docs, starts, text = (CODEC.compress(c, asbytes=True) if c else b"" for c in columns)
+    return docs, starts, sizes.astype(np.uint8).tobytes(), text
+
+
+def unpack_cuts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """The documents, starts, sizes and text of ``pack_cuts``."""
+    sizes = np.frombuffer(row["sizes"], np.uint8).astype(np.int64)
+    docs = np.frombuffer(CODEC.decompress(row["docs"], 8 * len(sizes)), np.int64)
+    starts = np.frombuffer(CODEC.decompress(row["starts"], 4 * len(sizes)), np.uint32).astype(np.int64)
+    text = CODEC.decompress(row["text"], int(sizes.sum()), asbytes=True) if row["text"] else b""
+    return docs, starts, sizes, text
+
+
 def shared_anchors(documents: DataFrame, shards: int) -> DataFrame:
     """``doc_id`` and ``anchors``, the codes of its anchors that other documents have too."""
 
@@ -326,7 +344,7 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
                     own = np.flatnonzero(later[part] == known) + part.start
                     if len(own):
                         text_of = b"" if known else b"".join([cuts[i] for i in own])
-                        out.append((number, docs[own].tobytes(), starts[own].tobytes(), sizes[own].astype(np.uint8).tobytes(), text_of))
+                        out.append((number, *pack_cuts(docs[own], starts[own], sizes[own], text_of)))
             if out:
                 types = (pa.int32(), *[pa.binary()] * 4)
                 names = ["shard", "docs", "starts", "sizes", "text"]
@@ -338,12 +356,13 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
 
         for rows in _by_shard(batches):
             for known in (r for r in rows if not r["text"]):
-                docs, starts = _joined([known], "docs", np.int64), _joined([known], "starts", np.int64)
-                yield ranges(docs, starts, starts + _joined([known], "sizes", np.uint8))
-            rows = [r for r in rows if r["text"]]
-            docs, starts = _joined(rows, "docs", np.int64), _joined(rows, "starts", np.int64)
-            sizes = _joined(rows, "sizes", np.uint8).astype(np.int64)
-            data = b"".join(r["text"] for r in rows)
+                docs, starts, sizes, _ = unpack_cuts(known)
+                yield ranges(docs, starts, starts + sizes)
+            unpacked = [unpack_cuts(r) for r in rows if r["text"]]
+            if not unpacked:
+                continue
+            docs, starts, sizes = (np.concatenate(column) for column in list(zip(*unpacked))[:3])
+            data = b"".join(text for *_, text in unpacked)
             begins = np.cumsum(sizes) - sizes
             cuts = [data[a : a + n] for a, n in zip(begins.tolist(), sizes.tolist())]
             later = _later_copies(cuts, docs)

@@ -58,3 +58,17 @@ def test_several_suffix_arrays_find_the_same_strings(sort_bytes):
     expected = {(n, i) for n, cut in enumerate(cuts) for i in range(len(cut) - 49) if first[cut[i : i + 50]] < docs[n]}
     found = passages.repeated_in_cuts(cuts, docs, sort_bytes)
     assert {(n, i) for part in found for n, a, b in zip(*part) for i in range(a, b - 49)} == expected
+
+
+def test_cuts_are_shuffled_compressed():
+    rng = random.Random(5)
+    names = ["river", "stone", "market", "window", "garden", "letter", "summer", "engine"]
+    cuts = [" ".join(rng.choices(names, k=12)).encode() for _ in range(500)]
+    docs, starts = np.arange(10**12, 10**12 + 500), np.arange(500) * 70
+    sizes = np.array([len(c) for c in cuts])
+    packed = passages.pack_cuts(docs, starts, sizes, b"".join(cuts))
+    assert sum(map(len, packed)) < sum(sizes) / 3
+    row = dict(zip(("docs", "starts", "sizes", "text"), packed))
+    for found, expected in zip(passages.unpack_cuts(row), (docs, starts, sizes)):
+        assert found.tolist() == expected.tolist()
+    assert passages.unpack_cuts(row)[3] == b"".join(cuts)
