@@ -23,12 +23,13 @@ CERTAINTY = 2.0  # standard deviations
 
 
 def _orders_split(sales: DataFrame, first_day: str) -> tuple[DataFrame, DataFrame]:
-    """The dated sales lines of orders before ``first_day``, and those of all others."""
+    """The dated sales lines of orders before ``first_day``, and those of all others, one for each order and pizza."""
     lines = sales_lines(sales).withColumn("day", sale_date("order_date")).where("day IS NOT NULL AND order_id IS NOT NULL")
-    orders = lines.groupBy("order_id").agg(F.min("day").alias("ordered"))
-    dated = lines.join(orders, "order_id")
-    new = F.col("ordered") >= F.lit(first_day).cast("date")
-    return dated.where(~new), dated.where(new)
+    pizzas = lines.groupBy("order_id", "pizza_name").agg(F.min("day").alias("day"), F.max("quantity").alias("quantity"))
+    new = F.min("day").over(Window.partitionBy("order_id")) >= F.lit(first_day).cast("date")
+    # What follows reads the orders several times.
+    dated = stored(pizzas.select("order_id", "pizza_name", "quantity", new.alias("new")), "dated-orders")
+    return dated.where("NOT new"), dated.where("new")
 
 
 def hidden_pizzas(baskets: DataFrame) -> DataFrame:
@@ -68,19 +69,24 @@ def recommend(earlier: DataFrame, baskets: DataFrame, most: int = 10) -> DataFra
     learned = order_pizzas(earlier)
     total = learned.select("order_id").distinct().count()
     counts = stored(learned.groupBy("pizza_name").agg(F.count(F.lit(1)).alias("n")), "pizza-orders")
-    baskets = stored(baskets.select("order_id", "pizza_name"), "baskets")
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    # An order needs as many well-liked pizzas as it may already hold, and ``most`` more.
-    needed = most + (sizes.agg(F.max("size")).first()[0] or 0)
+    orders = stored(baskets.groupBy("order_id").agg(F.sort_array(F.collect_set("pizza_name")).alias("shown")), "baskets")
+    # Equal baskets get the same suggestions, so each is worked out once.
+    alike = stored(orders.groupBy("shown").agg(F.min("order_id").alias("basket"), F.size("shown").alias("size")), "distinct-baskets")
+    # A basket needs as many of the best as it may already hold, and ``most`` more.
+    needed = most + (alike.agg(F.max("size")).first()[0] or 0)
     liked = counts.orderBy(F.desc("n"), "pizza_name").limit(needed)
     liked = liked.select("pizza_name", (F.col("n") / max(1, total)).alias("score"), F.row_number().over(Window.orderBy(F.desc("n"), "pizza_name")).alias("place"))
-    places = sizes.select("order_id", F.explode(F.sequence(F.lit(1), F.col("size").cast("int") + most)).alias("place"))
-    pairs = stored(_scored_pairs(earlier, counts, total), "pizza-pairs")
-    fitting = baskets.withColumnRenamed("pizza_name", "shown").join(pairs, "shown").select("order_id", "pizza_name", "score")
-    options = places.join(liked, "place").select("order_id", "pizza_name", "score").unionByName(fitting)
-    options = options.join(baskets, ["order_id", "pizza_name"], "left_anti").groupBy("order_id", "pizza_name").agg(F.max("score").alias("score"))
-    position = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("score"), "pizza_name"))
-    return options.select("order_id", position.alias("position"), "pizza_name").where(F.col("position") <= most)
+    best = F.row_number().over(Window.partitionBy("shown").orderBy(F.desc("score"), "pizza_name"))
+    pairs = _scored_pairs(earlier, counts, total).withColumn("place", best).where(F.col("place") <= needed)
+    pairs = stored(pairs.withColumnRenamed("shown", "beside"), "pizza-pairs")
+    popular = alike.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("size") + most))).join(liked, "place")
+    fitting = alike.withColumn("beside", F.explode("shown")).join(pairs, "beside").where(F.col("place") <= F.col("size") + most)
+    options = [o.where(~F.array_contains("shown", F.col("pizza_name"))).select("basket", "pizza_name", "score") for o in (popular, fitting)]
+    scored = options[0].unionByName(options[1]).repartition("basket").groupBy("basket", "pizza_name").agg(F.max("score").alias("score"))
+    position = F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("score"), "pizza_name"))
+    chosen = scored.withColumn("position", position).where(F.col("position") <= most)
+    suggested = chosen.groupBy("basket").agg(F.collect_list(F.struct("position", "pizza_name")).alias("suggested"))
+    return orders.join(alike.join(suggested, "basket").select("shown", "suggested"), "shown").select("order_id", F.inline("suggested"))
 
 
 def basket_recommendations(sales: DataFrame, first_day: str) -> DataFrame:
@@ -92,5 +98,5 @@ def basket_recommendations(sales: DataFrame, first_day: str) -> DataFrame:
     earlier, later = _orders_split(sales, first_day)
     baskets = stored(order_pizzas(later), "new-orders")
     hidden = hidden_pizzas(baskets)
-    shown = baskets.join(hidden, ["order_id", "pizza_name"], "left_anti").join(hidden.select("order_id"), "order_id", "left_semi")
-    return recommend(earlier, shown)
+    shown = baskets.join(hidden.withColumnRenamed("pizza_name", "hidden"), "order_id").where("pizza_name != hidden")
+    return recommend(earlier, shown.select("order_id", "pizza_name"))

@@ -33,6 +33,25 @@ def test_pizzas_that_go_together_are_suggested(spark):
     assert not {"s", "t"} & set(found[-1])  # u is hidden, these show
 
 
+def test_equal_baskets_are_worked_out_once_from_the_best_pairs(spark, monkeypatch):
+    names = [f"p{i:02d}" for i in range(40)]
+    earlier = [(i, names) for i in range(10)]
+    later = [(1000 + 3 * i, ["p00", "p01", "p02"]) for i in range(50)]
+    stored, rows = recommend.stored, {}
+
+    def counted(df, label):
+        df = stored(df, label)
+        rows[label] = df.count()
+        return df
+
+    monkeypatch.setattr(recommend, "stored", counted)
+    sales = fx.sales(spark, orders(earlier, "2024-01-01") + orders(later, "2024-02-01"))
+    found = recommend.basket_recommendations(sales, "2024-01-15").collect()
+    assert len(found) == 500 and len({r.order_id for r in found}) == 50
+    assert rows["distinct-baskets"] == 1
+    assert rows["pizza-pairs"] == 40 * 12  # ten for each pizza, and as many as a basket shows
+
+
 def test_no_earlier_orders(spark):
     sales = fx.sales(spark, orders([(1, ["a", "b"])], "2024-02-01"))
     assert recommend.basket_recommendations(sales, "2024-01-15").count() == 0
