@@ -6,6 +6,8 @@ import tempfile
 from collections import defaultdict
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from crustline.operators.quality import quarantine_bad_sales
 from crustline.plans import catalog, closing, corrected, deliveries, store
 from crustline.tables import CATEGORIES, SALES, read_table
@@ -73,3 +75,19 @@ def test_a_stopped_refresh_counts_nothing_twice(spark, data_dir):
     key = lambda r: (r.sale_date, r.category or "")
     for a, b in zip(sorted(found.collect(), key=key), sorted(whole.collect(), key=key), strict=True):
         assert a[:4] == b[:4] and abs(a.revenue - b.revenue) < 1e-6
+
+
+def test_a_corrected_refresh_reads_only_its_own_deliveries(spark, monkeypatch):
+    rows = [(i, "2024-01-01", "12:00:00", "a", 1, 5.0, f"f{i % 5}.csv", datetime(2024, 1, 1 + i % 5)) for i in range(20)]
+    refresh, read = corrected.refresh, []
+
+    def watched(sales, *rest):
+        read.append(sorted(r.n for r in sales.groupBy(corrected.FOLDER).agg(F.count_distinct("source_file").alias("n")).collect()))
+        return refresh(sales, *rest)
+
+    monkeypatch.setattr(corrected, "refresh", watched)
+    categories = spark.createDataFrame([("a", "x")], "pizza_name string, category string")
+    root = tempfile.mkdtemp(prefix="corrected-")
+    report = corrected.refresh_until_current(fx.sales(spark, rows), categories, root, 2).collect()
+    assert [(r.category, r.lines, r.revenue) for r in report] == [("x", 20, 100.0)]
+    assert read == [[1, 2, 2]] * 4  # three runs, and one that finds nothing left
