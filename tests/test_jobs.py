@@ -95,3 +95,19 @@ def test_rows_without_a_file_name_are_one_delivery(spark):
     assert incremental.read_staged(spark, f"{root}/staged", None).count() == len(rows)
     summary = incremental.refresh_until_current(spark, sales, f"{root}/summary", 1)
     assert sorted(map(str, summary.collect())) == sorted(map(str, daily_revenue(sales).collect()))
+
+
+def test_a_long_refresh_reads_the_sales_by_date(spark, monkeypatch):
+    rows = [(*r[:6], f"f{i % 3}.csv", r[7]) for i, r in enumerate(fx.SALES_ROWS)]
+    sales, root = fx.sales(spark, rows), tempfile.mkdtemp(prefix="refresh-")
+    refresh, by_date = incremental.refresh_daily_revenue, []
+
+    def watched(spark, sales, *rest):
+        by_date.append("sale_date" in sales.columns)
+        return refresh(spark, sales, *rest)
+
+    monkeypatch.setattr(incremental, "refresh_daily_revenue", watched)
+    for _ in range(2):
+        summary = incremental.refresh_until_current(spark, sales, root, 1)
+        assert sorted(map(str, summary.collect())) == sorted(map(str, daily_revenue(sales).collect()))
+    assert by_date == [True] * 4 + [False]  # nothing is laid out when nothing waits
