@@ -7,12 +7,13 @@ is a single value, found from one row per period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crustline.functions import sql_fragments as sqlf
 from crustline.functions.dates import local_seconds, order_instant
 from crustline.operators.versions import LATEST_SALES_LINES_SQL, latest_sales_lines
+from crustline.session import stored
 
 PERIOD_SECONDS = 7 * 24 * 3600
 
@@ -33,6 +34,13 @@ def with_latest(rows: DataFrame, key: list[str], at: str, value: str, name: str,
     return found.withColumn(name, F.coalesce(name, "carried")).drop("period", "carried")
 
 
+def _numbered(rows: DataFrame, window: WindowSpec, start: str, end: str, gap: int) -> DataFrame:
+    """``rows`` with ``run``, which rises where one starts more than ``gap`` after the end of the one before."""
+    ordered = window.orderBy(start)
+    apart = F.coalesce((F.col(start) - F.lag(end).over(ordered) > gap).cast("int"), F.lit(0))
+    return rows.withColumn("apart", apart).withColumn("run", F.sum("apart").over(ordered)).drop("apart")
+
+
 def sales_rushes(sales: DataFrame, gap: int, min_orders: int) -> DataFrame:
     """Each pizza's runs of orders that follow one another within ``gap`` seconds.
 
@@ -41,17 +49,23 @@ def sales_rushes(sales: DataFrame, gap: int, min_orders: int) -> DataFrame:
     """
     sold = order_instant("order_date", "order_time").alias("sold_at")
     orders = latest_sales_lines(sales).where("quantity > 0").select("pizza_name", sold, "quantity").where("sold_at IS NOT NULL")
-    seconds = orders.groupBy("pizza_name", "sold_at").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"))
-    seconds = seconds.withColumn("at", local_seconds("sold_at"))
-    known = with_latest(seconds, ["pizza_name"], "at", "at", "previous")
-    starts = F.when(F.col("previous").isNull() | (F.col("at") - F.col("previous") > gap), F.col("at"))
-    runs = with_latest(known.withColumn("start", starts), ["pizza_name"], "at", "start", "run", same=True)
-    return runs.groupBy("pizza_name", "run").agg(
-        F.min("sold_at").alias("started_at"),
-        F.max("sold_at").alias("ended_at"),
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-    ).where(F.col("orders") >= min_orders).drop("run")
+    orders = orders.withColumn("at", local_seconds("sold_at")).withColumn("period", F.floor(F.col("at") / PERIOD_SECONDS))
+    totals = F.min("sold_at").alias("started_at"), F.max("sold_at").alias("ended_at"), F.sum("orders").alias("orders"), F.sum("units").alias("units")
+
+    # Runs within each period: one shuffle brings its orders together for every step.
+    period = Window.partitionBy("pizza_name", "period")
+    seconds = orders.repartition("pizza_name", "period").groupBy("pizza_name", "period", "at", "sold_at")
+    seconds = seconds.agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"))
+    runs = _numbered(seconds, period, "at", "at", gap).groupBy("pizza_name", "period", "run")
+    runs = runs.agg(*totals, F.min("at").alias("first"), F.max("at").alias("last"))
+    outer = (F.col("run") == F.min("run").over(period)) | (F.col("run") == F.max("run").over(period))
+    runs = stored(runs.withColumn("outer", outer), "sales-runs")
+
+    # Only the first and the last run of a period can go on in another one.
+    joined = _numbered(runs.where("outer"), Window.partitionBy("pizza_name"), "first", "last", gap).groupBy("pizza_name", "run")
+    joined = joined.agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *totals[2:])
+    columns = ["pizza_name", "started_at", "ended_at", "orders", "units"]
+    return runs.where("NOT outer").select(*columns).unionByName(joined.select(*columns)).where(F.col("orders") >= min_orders)
 
 
 # Checking SQL (DuckDB).
