@@ -1,8 +1,8 @@
-"""The tasks that look for repeated rows."""
+"""How rows that repeat or correct others are brought together."""
 
 from datetime import datetime
 
-from crustline.operators.versions import dedupe_sales
+from crustline.operators.versions import dedupe_sales, line_version_intervals
 from crustline.tables import SALES_SCHEMA
 
 
@@ -11,3 +11,10 @@ def test_more_rows_are_deduplicated_by_more_tasks(spark):
     once = dedupe_sales(spark.createDataFrame(rows + rows[:100], SALES_SCHEMA), 10)
     assert once.rdd.getNumPartitions() == 40
     assert once.count() == 300 and once.where("copies = 2").count() == 100
+
+
+def test_versions_of_a_line_are_shuffled_once(spark):
+    rows = [(i % 50, "2024-01-01", "12:00:00", "a", i, 5.0, "f.csv", datetime(2024, 1, 1 + i // 50)) for i in range(200)]
+    found = line_version_intervals(spark.createDataFrame(rows, SALES_SCHEMA))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert found.where("valid_to IS NULL").count() == 50 and found.count() == 200
