@@ -8,11 +8,12 @@ and neighbouring strings mostly share one.
 1. Every document lists its anchors; those found in one document alone drop out.
 2. Around each remaining anchor the text of its strings is cut out and sent to
    the shard of the anchor.  Copies of one cut are combined before the shuffle.
-3. Each shard builds the suffix array of its cuts by Larsson and Sadakane's
-   refinement, and the common prefixes of neighbours in it by Kasai's method.
-   Neighbours with 50 bytes in common are equal strings, of which all but those
-   of the smallest ``doc_id`` are marked.  A large shard has several suffix
-   arrays, whose strings are looked up in each other by binary search.
+3. Each shard groups its cuts by anchor and builds suffix arrays of them by
+   Larsson and Sadakane's refinement, and the common prefixes of neighbours in
+   them by Kasai's method.  Neighbours with 50 bytes in common are equal strings,
+   of which all but those of the smallest ``doc_id`` are marked.  An anchor with
+   very many cuts has several suffix arrays, whose strings are looked up in each
+   other by binary search.
 4. The marked ranges come back to their documents.
 """
 
@@ -36,9 +37,10 @@ BLOCK_BYTES = 1 << 23  # below 2^24, the positions that fit beside a hash
 POSITION = np.uint64((1 << 24) - 1)
 SHARDS_PER_PARTITION = 4
 SORT_BYTES = 1 << 22
+GROUP_BYTES = 1 << 18  # small suffix arrays are sorted faster
 # Two words of eight bytes differ by less than 256^n if all but their last n bytes are equal.
 BYTE_LIMITS = np.array([1 << 8 * n for n in range(8)], np.uint64)
-CUT_SCHEMA = "shard int, docs binary, starts binary, sizes binary, text binary"
+CUT_SCHEMA = "shard int, keys binary, docs binary, starts binary, sizes binary, text binary"
 CODEC = pa.Codec("zstd", compression_level=3)  # packs text closer than the codec that Spark shuffles with
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -318,6 +320,22 @@ def repeated_in_cuts(cuts: list[bytes], docs: np.ndarray, sort_bytes: int = SORT
             yield cut, marked[first] - begins, marked[last] - begins + LENGTH
 
 
+def cuts_to_compare(keys: np.ndarray, sizes: np.ndarray, group_bytes: int = GROUP_BYTES) -> Iterator[np.ndarray]:
+    """Groups of cuts that may have strings in common: all cuts of some anchors (``keys``), about ``group_bytes`` in all.
+
+    A cut that is the only one of its anchor has no string in common with others and is left out.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+    several = ~(new & np.r_[new[1:], True][: len(keys)])
+    order, first = order[several], np.flatnonzero(new[several])
+    if len(order):
+        before = np.cumsum(sizes[order]) - sizes[order]
+        group = before[first] // group_bytes
+        yield from np.split(order, first[1:][group[1:] != group[:-1]])
+
+
 def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of byte ranges to remove, which may overlap.
 
@@ -334,6 +352,7 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
             shard, text = shard[chosen], runs.texts[chosen]
             docs = rows.column("doc_id").to_numpy()[numbers][text]
             starts, sizes = runs.starts[chosen], (runs.stops - runs.starts)[chosen]
+            keys = codes[chosen].astype(np.uint32)
             cuts = [data[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
             starts = starts - begins[text] + offsets[text]
             later = _later_copies(cuts, docs)
@@ -343,11 +362,11 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
                 for known in (False, True):
                     own = np.flatnonzero(later[part] == known) + part.start
                     if len(own):
-                        text_of = b"" if known else b"".join([cuts[i] for i in own])
-                        out.append((number, *pack_cuts(docs[own], starts[own], sizes[own], text_of)))
+                        keys_of, text_of = (b"", b"") if known else (keys[own].tobytes(), b"".join([cuts[i] for i in own]))
+                        out.append((number, keys_of, *pack_cuts(docs[own], starts[own], sizes[own], text_of)))
             if out:
-                types = (pa.int32(), *[pa.binary()] * 4)
-                names = ["shard", "docs", "starts", "sizes", "text"]
+                types = (pa.int32(), *[pa.binary()] * 5)
+                names = ["shard", "keys", "docs", "starts", "sizes", "text"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     def resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,6 +380,7 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
             unpacked = [unpack_cuts(r) for r in rows if r["text"]]
             if not unpacked:
                 continue
+            keys = _joined(rows, "keys", np.uint32)
             docs, starts, sizes = (np.concatenate(column) for column in list(zip(*unpacked))[:3])
             data = b"".join(text for *_, text in unpacked)
             begins = np.cumsum(sizes) - sizes
@@ -368,8 +388,10 @@ def repeated_ranges(documents: DataFrame, shards: int) -> DataFrame:
             later = _later_copies(cuts, docs)
             yield ranges(docs[later], starts[later], (starts + sizes)[later])
             rest = np.flatnonzero(~later)
-            for at, first, stop in repeated_in_cuts([cuts[i] for i in rest], docs[rest]):
-                yield ranges(docs[rest[at]], starts[rest[at]] + first, starts[rest[at]] + stop)
+            for group in cuts_to_compare(keys[rest], sizes[rest]):
+                own = rest[group]
+                for at, first, stop in repeated_in_cuts([cuts[i] for i in own], docs[own]):
+                    yield ranges(docs[own[at]], starts[own[at]] + first, starts[own[at]] + stop)
 
     cuts = documents.mapInArrow(cut, CUT_SCHEMA).repartition("shard").sortWithinPartitions("shard")
     return cuts.mapInArrow(resolve, "doc_id long, start long, stop long")

@@ -60,6 +60,13 @@ def test_several_suffix_arrays_find_the_same_strings(sort_bytes):
     assert {(n, i) for part in found for n, a, b in zip(*part) for i in range(a, b - 49)} == expected
 
 
+def test_only_cuts_that_share_an_anchor_are_compared():
+    keys, sizes = np.array([7, 1, 7, 3, 9, 1, 9, 9], np.uint32), np.full(8, 60)
+    assert [g.tolist() for g in passages.cuts_to_compare(keys, sizes, 100)] == [[1, 5], [0, 2], [4, 6, 7]]
+    assert [g.tolist() for g in passages.cuts_to_compare(keys, sizes)] == [[1, 5, 0, 2, 4, 6, 7]]
+    assert not list(passages.cuts_to_compare(keys[2:5], sizes[:3])) and not list(passages.cuts_to_compare(keys[:0], sizes[:0]))
+
+
 def test_cuts_are_shuffled_compressed():
     rng = random.Random(5)
     names = ["river", "stone", "market", "window", "garden", "letter", "summer", "engine"]
