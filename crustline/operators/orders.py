@@ -91,11 +91,8 @@ def baskets(sales: DataFrame) -> DataFrame:
     An order whose lines all lack a name has an empty basket; it still counts
     as a basket when support fractions and lift are computed.
     """
-    orders = sales_lines(sales).where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    named = order_pizzas(sales).groupBy("order_id").agg(F.sort_array(F.collect_list("pizza_name")).alias("items"))
-    return orders.join(named, "order_id", "left").select(
-        "order_id", F.coalesce("items", F.array().cast("array<string>")).alias("items")
-    )
+    lines = sales_lines(sales).where(F.col("order_id").isNotNull())
+    return lines.groupBy("order_id").agg(F.sort_array(F.collect_set("pizza_name")).alias("items"))
 
 
 def pizza_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -129,55 +126,54 @@ def pizza_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFrame:
     )
 
 
-def _fp_growth(basket_df: DataFrame, min_orders: int, min_confidence: float = 0.0):
+def _frequent_sets(sales: DataFrame, min_orders: int) -> tuple[DataFrame, int]:
+    """``items`` and ``orders`` of every set of pizzas in at least ``min_orders`` baskets, and the number of baskets.
+
+    Single pizzas are counted directly, so parallel FP-growth reads only
+    baskets of two or more.  The sets are stored, as each use of them would
+    find them anew.
+    """
     from pyspark import StorageLevel
     from pyspark.ml.fpm import FPGrowth
 
-    # Baskets come out of two shuffles and are read by the count and by every
-    # FP-growth pass; keep them (spilling to disk when large) instead of
-    # recomputing them.  Lost blocks are recomputed from the lineage.
-    basket_df = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
-    total = basket_df.count()
-    if total == 0:
-        return None, 0
-    # FP-growth keeps sets seen in at least ceil(minSupport * total) baskets;
-    # half an order below m makes that exactly m despite rounding.
-    support = min(1.0, (min_orders - 0.5) / total)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(basket_df)
-    return model, total
+    if min_orders < 1:
+        raise ValueError("min_orders must be at least 1")
+    # Baskets come out of a shuffle and are read several times; they spill to disk when large.
+    found = baskets(sales).select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    several = found.where(F.size("items") > 1)
+    total, mixed = found.count(), several.count()
+    single = found.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    sets = single.select(F.array("item").alias("items"), "orders")
+    if mixed >= min_orders:
+        # FP-growth keeps sets seen in at least ceil(minSupport * mixed) baskets;
+        # half an order below m makes that exactly m despite rounding.
+        model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / mixed).fit(several)
+        larger = model.freqItemsets.where(F.size("items") > 1)
+        sets = sets.unionByName(larger.select(F.sort_array("items").alias("items"), F.col("freq").alias("orders")))
+    sets = stored(sets.where(F.col("orders") >= min_orders), "frequent-sets")
+    found.unpersist()
+    return sets, total
 
 
 def frequent_pizza_sets(sales: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Every set of pizzas contained in at least ``min_orders`` baskets (parallel FP-growth)."""
-    if min_orders < 1:
-        raise ValueError("min_orders must be at least 1")
-    model, _ = _fp_growth(baskets(sales).select("items"), min_orders)
-    spark = sales.sparkSession
-    if model is None:
-        return spark.createDataFrame([], "items array<string>, size int, orders bigint")
-    sets = model.freqItemsets
-    return sets.select(
-        F.sort_array("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").alias("orders")
-    ).where(F.col("orders") >= min_orders)
+    """Every set of pizzas contained in at least ``min_orders`` baskets."""
+    sets, _ = _frequent_sets(sales, min_orders)
+    return sets.select("items", F.size("items").cast("int").alias("size"), "orders")
 
 
 def association_rules(sales: DataFrame, min_orders: int = 20, min_confidence: float = 0.1) -> DataFrame:
     """Rules X -> y from frequent sets, with confidence sup(X+y)/sup(X) and lift."""
-    model, total = _fp_growth(baskets(sales).select("items"), min_orders, min_confidence)
-    spark = sales.sparkSession
-    schema = "antecedent array<string>, consequent string, orders bigint, confidence double, lift double"
-    if model is None:
-        return spark.createDataFrame([], schema)
-    sets = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("orders"))
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("antecedent"),
-        F.element_at("consequent", 1).alias("consequent"),
-        "confidence",
-        "lift",
-    ).where(F.col("confidence") >= min_confidence)
-    sets = sets.where(F.col("orders") >= min_orders)
-    full = F.sort_array(F.array_union("antecedent", F.array("consequent")))
-    return rules.join(sets, full == sets["items"]).select("antecedent", "consequent", "orders", "confidence", "lift")
+    sets, total = _frequent_sets(sales, min_orders)
+    rules = sets.where(F.size("items") > 1).select("items", "orders", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "orders")
+    given = sets.select(F.col("items").alias("antecedent"), F.col("orders").alias("given"))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("orders").alias("alone"))
+    confidence = F.col("orders") / F.col("given")
+    rules = rules.join(given, "antecedent").join(single, "consequent").withColumn("confidence", confidence)
+    lift = F.col("confidence") / (F.col("alone") / F.lit(total))
+    return rules.where(F.col("confidence") >= min_confidence).select(
+        "antecedent", "consequent", "orders", "confidence", lift.alias("lift")
+    )
 
 
 # Checking SQL (DuckDB) for the order reports.

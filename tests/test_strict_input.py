@@ -5,6 +5,7 @@ import os
 import random
 import tempfile
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from crustline.operators import calendar, orders, quality, revenue, sketches, versions
@@ -55,6 +56,18 @@ def test_rules_need_enough_orders(spark):
     assert orders.association_rules(fx.sales(spark, basket), min_orders=20).count() == 0
 
 
+def test_frequent_sets_are_mined_once_from_baskets_of_several_pizzas(spark, monkeypatch):
+    fit, mined = FPGrowth.fit, []
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, rows: mined.append(rows.count()) or fit(self, rows))
+    lines = [(i, "2020-03-01", "12:00:00", p, 1, 1.0, "f1.csv", fx.RECEIVED) for i in range(8) for p in ("a", "b", None)[: 1 + i % 2]]
+    lines.append((9, "2020-03-01", "12:00:00", None, 1, 1.0, "f1.csv", fx.RECEIVED))
+    rules = orders.association_rules(fx.sales(spark, lines), min_orders=4, min_confidence=0.1).collect()
+    assert {(*r.antecedent, r.consequent, r.orders, r.confidence, r.lift) for r in rules} == {
+        ("a", "b", 4, 0.5, 0.5 / (4 / 9)), ("b", "a", 4, 1.0, 1 / (8 / 9)),
+    }
+    assert mined == [4]
+
+
 def test_repeat_orders_cross_period_borders(spark):
     first = datetime.datetime(2020, 3, 1)
     days = [0, 0, 6, 13, 20.5, 40]
