@@ -133,3 +133,10 @@ def test_headers_are_read_from_every_file(spark):
     assert found == {"a.csv": good, "b.csv": "order_id,note", "c.csv.gz": good}
     warnings = read_sales_csv(spark, folder).warnings
     assert any("note" in w for w in warnings) and all("b.csv" in w for w in warnings)
+
+
+def test_files_are_listed_once_to_check_their_headers(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    _write(folder, "day 1/a.csv", "order_id,note\n1,2\n")
+    monkeypatch.setattr("crustline.sources.csv.csv_headers", None)  # lists them anew
+    assert any("note" in w for w in read_sales_csv(spark, folder).warnings)
