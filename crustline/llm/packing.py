@@ -16,31 +16,40 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crustline.llm.scratch import Scratch
-from crustline.llm.words import text_blocks, worker_memo
+from crustline.llm.words import MEMO_BYTES, text_blocks, worker_memo
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 # Pieces of one length are numbered in so many independent groups.
 NUMBERING_GROUPS = 64
+# A word of letters and ASCII punctuation after it.  Its last letter is one that stays a single letter in lower case and in any normal form.
+ENDING = r"^(?P<word>\pL*[A-Za-zÀ-ÖØ-öø-ÿΑ-Ωα-ωА-я])(?P<end>[!-/:-@\[-`{-~]+)$"
 
 
-def word_encoder(tokenizer_json: str):
-    """A function from words to their token ids, packed as little-endian unsigned 32-bit numbers.
+def id_array(ids: list[np.ndarray], ends: np.ndarray) -> pa.Array:
+    """Token ids as little-endian unsigned 32-bit numbers, one binary value up to each of ``ends``."""
+    data = np.concatenate([np.zeros(0, "<u4"), *ids])
+    offsets = 4 * np.concatenate([[0], ends]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def word_encoder(tokenizer_json: str) -> tuple[Callable[[pa.Array], pa.Array], bool]:
+    """A function from words to their token ids, and whether the tokenizer parts letters from punctuation.
 
     For tokenizers that drop white space and never join words across it, so
     that a text's ids are the ids of its words in order.  Where the tokenizer
-    marks the ends of words and parts letters from punctuation, many words of
-    letters are encoded in one call and cut at those marks.
+    also marks the ends of words, many words of letters are encoded in one
+    call and cut at those marks.
     """
     from tokenizers import Tokenizer
 
@@ -49,44 +58,71 @@ def word_encoder(tokenizer_json: str):
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def apart(texts: list[str]) -> list[np.ndarray]:
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    whole, letters, mark = apart(["ab.", "ab", "."])
+    def apart(words: pa.Array) -> pa.Array:
+        ids = ids_of(words.to_pylist())
+        return id_array(ids, np.cumsum([len(x) for x in ids]))
+
+    whole, letters, mark = ids_of(["ab.", "ab", "."])
     marked = bool(ends.any()) and whole.tolist() == [*letters, *mark]
 
-    def together(words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), 512):
-            part = words[start : start + 512]
-            ids = apart([" ".join(part)])[0]
-            cuts = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
-            if len(cuts) == len(part):
-                data = ids.tobytes()
-                yield from (data[a:b] for a, b in zip([0, *cuts], cuts))
-            else:
-                yield from (x.tobytes() for x in apart(part))
+    def together(words: pa.Array) -> pa.Array:
+        ids = ids_of([" ".join(words.to_pylist())])[0]
+        cuts = np.flatnonzero(ends[ids]) + 1
+        return id_array([ids], cuts) if len(cuts) == len(words) else apart(words)
 
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        texts = [w.decode() for w in words]
-        stems = [t.rstrip(string.punctuation) if marked else "" for t in texts]
-        plain = list({s for s in stems if s.isalpha()})
-        known = dict(zip(plain, together(plain)))
-        rest = list({t[len(s) :] if s in known else t for s, t in zip(stems, texts)})
-        others = dict(zip(rest, (x.tobytes() for x in apart(rest))))
-        return (known[s] + others[t[len(s) :]] if s in known else others[t] for s, t in zip(stems, texts))
+    def encode(words: pa.Array) -> pa.Array:
+        plain = pc.and_(pc.match_substring_regex(words, r"^\pL+$"), marked)
+        order = pc.sort_indices(plain)
+        words, others = words.take(order), len(words) - (pc.sum(plain).as_py() or 0)
+        parts = [together(words.slice(start, 512)) for start in range(others, len(words), 512)]
+        return pa.concat_arrays([apart(words.slice(0, others)), *parts]).take(pc.sort_indices(order))
 
-    return encode
+    return encode, marked
 
 
-def lower_words(text: bytes, added: list[bytes]) -> list[bytes]:
-    """The words of a text with ASCII letters in lower case, but for words that would then hold a token of ``added``.
+class WordIds:
+    """The token ids of words, which a worker computes once.
+
+    Once they take ``limit`` bytes, only the words of the latest call stay.  So
+    frequent words stay, and rare ones are encoded again where they come up.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], limit: int = MEMO_BYTES // 2):
+        self.encode, self.limit = encode, limit
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def of(self, words: pa.Array) -> pa.Array:
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        at = pc.index_in(distinct, value_set=self.words)
+        new = distinct.filter(at.is_null())
+        fresh = self.encode(new)
+        ids = pc.replace_with_mask(self.ids.take(at), at.is_null(), fresh)
+        if self.words.nbytes + self.ids.nbytes > self.limit:
+            self.words, self.ids = distinct, ids
+        else:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, fresh])
+        return ids.take(numbered.indices)
+
+
+def parted(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words of letters without the punctuation at their end, and that punctuation; other words are left whole."""
+    word, end = pc.extract_regex(words, ENDING).flatten()
+    return pc.coalesce(word, words), pc.coalesce(end, pa.scalar("", pa.large_string()))
+
+
+def lower_text(text: bytes, added: list[bytes]) -> bytes:
+    """A text with ASCII letters in lower case, but for words that would then hold a token of ``added``.
 
     Added tokens such as ``<|endoftext|>`` are found in the text as it is written.
     """
     lower = text.lower()
     if not any(token in lower for token in added):
-        return lower.split()
-    return [word if any(token in low for token in added) else low for word, low in zip(text.split(), lower.split())]
+        return lower
+    return b" ".join(word if any(token in low for token in added) else low for word, low in zip(text.split(), lower.split()))
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
@@ -96,19 +132,29 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
     added = [token["content"].lower().encode() for token in json.loads(tokenizer_json).get("added_tokens") or []]
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_json)
-        memo = worker_memo(key, encode)
-        ignores_case = list(encode([b"Ab"])) == list(encode([b"ab"]))
+        encode, parts = word_encoder(tokenizer_json)
+        memo = worker_memo(key, encode, WordIds)
+        upper, lower = encode(pa.array(["Ab", "ab"], pa.large_string()))
+        ignores_case = upper == lower
         for rows_in, texts in text_blocks(batches):
-            # bytes.split() cuts at ASCII white space only, where the tokenizer cuts too.
             # The tokenizer ignores case; lower-casing ASCII first leaves fewer distinct words.
-            words = [lower_words(t, added) if ignores_case else t.split() for t in texts]
-            memo.learn(words)
+            texts = [lower_text(t, added) for t in texts] if ignores_case else texts
+            # Cut at ASCII white space only, where the tokenizer cuts too.
+            words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+            numbered = words.flatten().dictionary_encode()
+            distinct = numbered.dictionary
+            if parts:
+                ids = memo.of(pa.concat_arrays(parted(distinct)))
+                ids = pc.binary_join_element_wise(ids.slice(0, len(distinct)), ids.slice(len(distinct)), pa.scalar(b"", ids.type))
+            else:
+                ids = memo.of(distinct)
+            ids = ids.take(numbered.indices)
+            data, ends = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
             rows = []
-            for doc_id, own in zip(rows_in.column("doc_id").to_pylist(), words):
-                data = b"".join(map(memo.__getitem__, own)) + end
-                for piece, at in enumerate(range(0, len(data), 4 * capacity)):
-                    part = data[at : at + 4 * capacity]
+            for doc_id, first, last in zip(rows_in.column("doc_id").to_pylist(), ends, ends[1:]):
+                own = data[first:last].to_pybytes() + end
+                for piece, at in enumerate(range(0, len(own), 4 * capacity)):
+                    part = own[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = zip(*rows)
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

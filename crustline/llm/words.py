@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from sys import getsizeof
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class WordMemo(dict):
         self.update(fresh)
 
 
-_worker: dict[str, tuple[int, WordMemo]] = {}
+_worker: dict[str, tuple[int, Any]] = {}
 
 
 def _task() -> int:
@@ -69,14 +70,14 @@ def _task() -> int:
     return context.taskAttemptId() if context else -1
 
 
-def worker_memo(key: str, compute: Callable[[list[bytes]], Iterable]) -> WordMemo:
-    """The memo of this Python worker for ``key``; one is kept at a time.
+def worker_memo(key: str, compute: Callable, kind: Callable = WordMemo):
+    """The memo of this Python worker for ``key``, made by ``kind`` from ``compute``; one is kept at a time.
 
     Spark reuses workers from task to task, so frequent words are computed
     once per worker and not once per task.  A task calls this before it reads
     its first block, which drops a memo that the task has not asked for.
     """
-    memo = _worker[key][1] if key in _worker else WordMemo(compute)
+    memo = _worker[key][1] if key in _worker else kind(compute)
     _worker.clear()
     _worker[key] = (_task(), memo)
     return memo

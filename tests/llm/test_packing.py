@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,7 +13,7 @@ from crustline.llm import packing
 from tests.llm.data import documents, odd_texts
 
 # Made up to be hard to cut into words.
-ODD_WORDS = ["It's", "don't!!", "x's", "ÉTÉ,", "naïve…", "…", "a1b2", "<|endoftext|>", "x<|endoftext|>.", "END<|endoftext|>start", "<|EndOfText|>", "<|startoftext|>a", "日本語。", "İst", "ﬁn.", "_a_", "''t", "ΑΣ"]
+ODD_WORDS = ["It's", "don't!!", "x's", "ÉTÉ,", "naïve…", "…", "a1b2", "<|endoftext|>", "x<|endoftext|>.", "END<|endoftext|>start", "<|EndOfText|>", "<|startoftext|>a", "日本語。", "İst", "qİ.", "क़.", "ﬁn.", "_a_", "''t", "ΑΣ"]
 
 
 @pytest.fixture(scope="module")
@@ -63,5 +64,27 @@ def test_special_tokens_in_a_text_keep_their_ids(spark, tokenizer_json):
     assert (row.length, row.ids_crc32) == (4, zlib.crc32(np.array([806, 49407, 1572, 1], "<u4").tobytes()))
 
 
+def test_words_are_encoded_once_whatever_punctuation_ends_them(tokenizer_json):
+    encode, asked = packing.word_encoder(tokenizer_json)[0], []
+    ids = packing.WordIds(lambda words: asked.extend(words.to_pylist()) or encode(words))
+    for text in ("tree tree, house", "(tree tree. house!? a1."):
+        ids.of(pa.concat_arrays(packing.parted(pa.array(text.split(), pa.large_string()))))
+    assert sorted(asked) == sorted({"tree", "house", "(tree", "a1.", "", ",", ".", "!?"})
+
+
+def test_full_memory_keeps_the_latest_words():
+    calls = []
+    ids = packing.WordIds(lambda words: calls.append(len(words)) or words.cast(pa.large_binary()), limit=1)
+    for text in ("a b", "b c", "c b c", "a"):
+        words = pa.array(text.split(), pa.large_string())
+        assert ids.of(words) == words.cast(pa.large_binary())
+    assert calls == [2, 1, 0, 1]
+
+
 def test_empty_table(spark, tokenizer_json):
     assert packing.pack_documents(documents(spark, []), tokenizer_json).count() == 0
+
+
+def test_texts_without_words(spark, tokenizer_json):
+    rows = packing.pack_documents(documents(spark, [None, "", " \n"]), tokenizer_json).collect()
+    assert sorted((r.doc_id, r.length, r.ids_crc32) for r in rows) == [(i, 1, zlib.crc32(b"\1\0\0\0")) for i in range(3)]
