@@ -32,12 +32,14 @@ from crustline.functions.dates import order_instant, sale_date
 from crustline.functions.sales import line_revenue
 from crustline.operators.enrich import with_categories
 from crustline.operators.quality import quarantine_bad_sales
-from crustline.operators.versions import latest_sales_lines
+from crustline.operators.versions import latest_sales_lines, tasks_for
 from crustline.plans import store
 from crustline.sources import files
 from crustline.tables import SALES_COLUMNS, SALES_SCHEMA
 
 RECEIPT_DATE = "receipt_date"
+# Distinct rows that a task holds in memory, about 1 kB each.
+ROWS_PER_TASK = 200_000
 
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 50) -> DataFrame:
@@ -79,6 +81,23 @@ def ingest_sales(stream: DataFrame, staged: str, checkpoint: str, trigger: dict
     return _file_sink(stream.select(*SALES_COLUMNS), staged, checkpoint, trigger)
 
 
+def unknown_rows(rows: DataFrame, known: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The distinct sales rows that are not among ``known``, with their receipt date.
+
+    Rows are dealt to tasks by receipt date, so that few tasks write each date,
+    and a date with many rows to several.  More rows take more tasks.
+    """
+    both = rows.select(*SALES_COLUMNS, F.lit(False).alias("stored")).unionByName(known.select(*SALES_COLUMNS, F.lit(True).alias("stored")))
+    dated = both.withColumn(RECEIPT_DATE, F.to_date("received_at"))
+    # At most one count per calendar day.
+    counts = [r["count"] for r in dated.groupBy(RECEIPT_DATE).count().collect()]
+    tasks = tasks_for(rows.sparkSession, sum(counts), rows_per_task)
+    parts = 1 + 4 * max(counts, default=0) // rows_per_task
+    dealt = dated.withColumn("part", F.pmod(F.hash("order_id", "pizza_name"), F.lit(parts))).repartition(tasks, RECEIPT_DATE, "part")
+    distinct = dealt.groupBy(RECEIPT_DATE, "part", *SALES_COLUMNS).agg(F.bool_or("stored").alias("stored"))
+    return distinct.where(~F.col("stored")).select(*SALES_COLUMNS, RECEIPT_DATE)
+
+
 def dedupe_sales(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Store each distinct row once; copies are dropped whenever they arrive.
 
@@ -92,9 +111,7 @@ def dedupe_sales(stream: DataFrame, target: str, checkpoint: str, trigger: dict
         spark = batch.sparkSession
         rows = batch.select(*SALES_COLUMNS)
         days = [r[0] for r in rows.select(F.to_date("received_at")).distinct().collect()]
-        known = read_deduped(spark, target, days)
-        fresh = rows.subtract(known).withColumn(RECEIPT_DATE, F.to_date("received_at"))
-        fresh.write.mode("append").partitionBy(RECEIPT_DATE).parquet(target)
+        unknown_rows(rows, read_deduped(spark, target, days)).write.mode("append").partitionBy(RECEIPT_DATE).parquet(target)
 
     return _each_batch(stream, store_new, checkpoint, trigger)
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from crustline.operators.versions import dedupe_sales, line_version_intervals
+from crustline.streaming.jobs import unknown_rows
 from crustline.tables import SALES_SCHEMA
 
 
@@ -18,3 +19,11 @@ def test_versions_of_a_line_are_shuffled_once(spark):
     found = line_version_intervals(spark.createDataFrame(rows, SALES_SCHEMA))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert found.where("valid_to IS NULL").count() == 50 and found.count() == 200
+
+
+def test_more_streamed_rows_are_compared_by_more_tasks(spark):
+    rows = [(i, None, "12:00:00", "a", 1, 5.0, "f.csv", datetime(2024, 1, 1 + i % 3) if i else None) for i in range(300)]
+    known = spark.createDataFrame(rows[:100], SALES_SCHEMA)
+    fresh = unknown_rows(spark.createDataFrame(rows + rows[50:200], SALES_SCHEMA), known, 10)
+    assert fresh.rdd.getNumPartitions() == 55
+    assert sorted(r.order_id for r in fresh.collect()) == list(range(100, 300))
