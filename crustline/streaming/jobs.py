@@ -38,7 +38,7 @@ from crustline.sources import files
 from crustline.tables import SALES_COLUMNS, SALES_SCHEMA
 
 RECEIPT_DATE = "receipt_date"
-# Distinct rows that a task holds in memory, about 1 kB each.
+# Rows that a task compares in memory, about 1 kB each.
 ROWS_PER_TASK = 200_000
 
 
@@ -215,6 +215,13 @@ def _manifests(target: str) -> str:
     return f"{target}/_manifest"
 
 
+def merged_lines(current: DataFrame, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The latest version of every order line in either input; more rows take more tasks."""
+    both = current.select(*SALES_COLUMNS).unionByName(rows.select(*SALES_COLUMNS))
+    tasks = tasks_for(rows.sparkSession, both.count(), rows_per_task)
+    return latest_sales_lines(both.repartition(tasks, "order_id", "pizza_name"))
+
+
 def latest_lines_upsert(
     stream: DataFrame,
     target: str,
@@ -260,7 +267,7 @@ def latest_lines_upsert(
         in_touched = F.col("bucket").isin(touched)
         paths = [r["path"] for r in manifest.where(in_touched).collect()]
         current = spark.read.parquet(*paths) if paths else spark.createDataFrame([], SALES_SCHEMA)
-        merged = latest_sales_lines(current.select(*SALES_COLUMNS).unionByName(rows.drop("bucket")))
+        merged = merged_lines(current, rows)
         data = f"{target}/_data/{uuid.uuid4().hex}"
         # Rows of one range meet in few tasks, so that each range is few files.
         merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(data)
